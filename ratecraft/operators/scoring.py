@@ -37,7 +37,12 @@ class InvalidModel(ValueError):
 
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """A node table packed into flat arrays indexed by global node position."""
+    """A node table packed into flat arrays indexed by global node position.
+
+    The last position is a "dead end" leaf with no value: a child id that
+    names no node, or a walk that never reaches a leaf, lands there and makes
+    the prediction NULL.  A split without a feature name treats the value as
+    missing (the extra last feature column is always NaN)."""
 
     features: tuple[str, ...]
     feature_index: np.ndarray  # int32, -1 at a leaf
@@ -45,17 +50,23 @@ class TreeEnsemble:
     yes: np.ndarray            # int32 global index
     no: np.ndarray
     missing: np.ndarray
-    leaf: np.ndarray           # float32
+    leaf: np.ndarray           # float32, NaN for a leaf without value
     roots: np.ndarray          # int32 global index of node 0, per tree
     tree_ids: np.ndarray       # int32
-    node_ids: np.ndarray       # int32 node id within its tree, per global index
+    node_ids: np.ndarray       # int32 node id within its tree, per global index (-1: dead end)
     base_score: float
     max_steps: int
 
+    @property
+    def dead(self) -> int:
+        return len(self.leaf) - 1
+
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Score a float32 matrix (rows x features).  Returns the float32
-        predictions and the global leaf index reached per row and tree."""
+        predictions (NaN where a walk met a dead end) and the global leaf
+        index reached per row and tree."""
         n = x.shape[0]
+        x = np.concatenate([x, np.full((n, 1), np.nan, dtype=np.float32)], axis=1)
         node = np.broadcast_to(self.roots, (n, len(self.roots))).copy()
         rows = np.arange(n)[:, None]
         for _ in range(self.max_steps + 1):
@@ -67,8 +78,7 @@ class TreeEnsemble:
             nxt = np.where(np.isnan(val), self.missing[node],
                            np.where(val < self.threshold[node], self.yes[node], self.no[node]))
             node = np.where(active, nxt, node)
-        else:
-            raise InvalidModel("tree walk did not reach a leaf (cycle in the node table)")
+        node = np.where(self.feature_index[node] >= 0, self.dead, node)  # walked in a cycle
         total = self.leaf[node].astype(np.float64).sum(axis=1) + self.base_score
         return total.astype(np.float32), node
 
@@ -78,14 +88,22 @@ def load_tree_ensemble(
     features: Sequence[str] = FEATURES,
     base_score: float = BASE_SCORE,
     max_nodes: int = MAX_MODEL_NODES,
+    strict: bool = False,
 ) -> TreeEnsemble:
     """Collect and pack a node table.  Its row count is checked against
-    ``max_nodes`` first, so only a bounded table ever reaches the driver."""
+    ``max_nodes`` first, so only a bounded table ever reaches the driver.
+
+    A node is a leaf when it has a leaf value or no yes/no children.  With
+    ``strict=True`` any dead end (a child that names no node, a leaf without
+    value, a tree without node 0) raises ``InvalidModel``; by default such
+    paths give NULL predictions.  A split on a name that is not a model
+    feature always raises: it means the model and the features disagree."""
     n = nodes.count()
     if n > max_nodes:
         raise InvalidModel(f"model has {n} nodes, more than the {max_nodes} allowed")
     pdf = (nodes.select("tree_id", "node_id", "feature", "threshold", "yes_id", "no_id",
                         "missing_id", "leaf")
+           .where(F.col("tree_id").isNotNull() & F.col("node_id").isNotNull())
            .dropDuplicates(["tree_id", "node_id"])
            .toPandas()
            .sort_values(["tree_id", "node_id"], kind="stable")
@@ -95,40 +113,55 @@ def load_tree_ensemble(
     unknown = set(pdf["feature"].dropna()) - set(fpos)
     if unknown:
         raise InvalidModel(f"model splits on unknown features: {sorted(unknown)}")
+    size = len(pdf)
+    dead = size
     index = {(int(t), int(k)): i for i, (t, k) in enumerate(zip(pdf["tree_id"], pdf["node_id"]))}
+    is_leaf = (pdf["leaf"].notna() | (pdf["yes_id"].isna() & pdf["no_id"].isna())).to_numpy()
+
+    def problem(msg: str) -> None:
+        if strict:
+            raise InvalidModel(msg)
 
     def child(col: str) -> np.ndarray:
-        out = np.full(len(pdf), -1, dtype=np.int32)
-        for i, (t, c, f) in enumerate(zip(pdf["tree_id"], pdf[col], pdf["feature"])):
-            if f is None or (isinstance(f, float) and np.isnan(f)):
+        out = np.full(size + 1, dead, dtype=np.int32)
+        for i, (t, c) in enumerate(zip(pdf["tree_id"], pdf[col])):
+            if is_leaf[i]:
                 continue
-            if c is None or np.isnan(c) or (int(t), int(c)) not in index:
-                raise InvalidModel(f"tree {t}: {col} {c} names no node of the tree")
-            out[i] = index[(int(t), int(c))]
+            key = None if c is None or (isinstance(c, float) and np.isnan(c)) else (int(t), int(c))
+            if key in index:
+                out[i] = index[key]
+            else:
+                problem(f"tree {t}: {col} {c} names no node of the tree")
         return out
 
-    is_split = pdf["feature"].notna().to_numpy()
-    feature_index = np.array([fpos[f] if s else -1 for f, s in zip(pdf["feature"], is_split)],
-                             dtype=np.int32)
-    leaf = pdf["leaf"].to_numpy(dtype=np.float32, na_value=np.nan)
-    if np.isnan(leaf[~is_split]).any():
-        raise InvalidModel("a leaf node has no leaf value")
+    no_feature = len(features)
+    feature_index = np.full(size + 1, -1, dtype=np.int32)
+    for i, (f, leaf_node) in enumerate(zip(pdf["feature"], is_leaf)):
+        if not leaf_node:
+            feature_index[i] = fpos[f] if isinstance(f, str) else no_feature
+            if not isinstance(f, str):
+                problem("a split node has no feature")
+    leaf = np.append(pdf["leaf"].to_numpy(dtype=np.float32, na_value=np.nan), np.float32(np.nan))
+    if np.isnan(leaf[:size][is_leaf]).any():
+        problem("a leaf node has no leaf value")
+    threshold = np.append(pdf["threshold"].to_numpy(dtype=np.float32, na_value=np.nan),
+                          np.float32(np.nan))
     tree_ids = np.array(sorted(pdf["tree_id"].unique()), dtype=np.int32)
     roots = []
     for t in tree_ids:
         if (int(t), 0) not in index:
-            raise InvalidModel(f"tree {t} has no node 0")
-        roots.append(index[(int(t), 0)])
-    max_steps = int(pdf.groupby("tree_id").size().max()) if len(pdf) else 0
+            problem(f"tree {t} has no node 0")
+        roots.append(index.get((int(t), 0), dead))
+    max_steps = int(pdf.groupby("tree_id").size().max()) if size else 0
     return TreeEnsemble(
         features=features,
         feature_index=feature_index,
-        threshold=pdf["threshold"].to_numpy(dtype=np.float32, na_value=np.nan),
+        threshold=threshold,
         yes=child("yes_id"), no=child("no_id"), missing=child("missing_id"),
-        leaf=np.nan_to_num(leaf, nan=0.0).astype(np.float32),
+        leaf=leaf,
         roots=np.array(roots, dtype=np.int32),
         tree_ids=tree_ids,
-        node_ids=pdf["node_id"].to_numpy(dtype=np.int32),
+        node_ids=np.append(pdf["node_id"].to_numpy(dtype=np.int32), np.int32(-1)),
         base_score=float(base_score),
         max_steps=max_steps,
     )
@@ -165,7 +198,8 @@ def score(df: DataFrame, model: TreeEnsemble, output: str = "pred_int_rate") ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             pred, _ = model.predict(_feature_matrix(b, tmp))
-            arrays = [b.column(c) for c in keep] + [pa.array(pred, type=pa.float32())]
+            out = pa.array(pred, type=pa.float32(), mask=np.isnan(pred))
+            arrays = [b.column(c) for c in keep] + [out]
             yield pa.RecordBatch.from_arrays(arrays, names=keep + [output])
 
     return staged.mapInArrow(run, out_schema)
@@ -194,10 +228,12 @@ def leaf_contributions(df: DataFrame, model: TreeEnsemble,
             _, node = model.predict(_feature_matrix(b, tmp))
             take = pa.array(np.repeat(np.arange(b.num_rows), n_trees))
             arrays = [b.column(k).take(take) for k in key]
+            leaf_node = model.node_ids[node].reshape(-1)
+            leaf = model.leaf[node].reshape(-1)
             arrays += [
                 pa.array(np.tile(model.tree_ids, b.num_rows), type=pa.int32()),
-                pa.array(model.node_ids[node].reshape(-1), type=pa.int32()),
-                pa.array(model.leaf[node].reshape(-1), type=pa.float32()),
+                pa.array(leaf_node, type=pa.int32(), mask=leaf_node < 0),
+                pa.array(leaf, type=pa.float32(), mask=np.isnan(leaf)),
             ]
             yield pa.RecordBatch.from_arrays(arrays, names=key + ["tree_id", "leaf_node", "leaf"])
 
