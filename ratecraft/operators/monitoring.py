@@ -91,6 +91,42 @@ def prediction_actual_pairs(predictions: DataFrame, actuals: DataFrame) -> DataF
     return p.join(a, p["uuid"] == a["member_id"], "inner").select("uuid", "pred_int_rate", "int_rate")
 
 
+def _key_stats(df: DataFrame, key: str, value: str, prefix: str, by=()) -> DataFrame:
+    v = F.col(value).cast("double")
+    return (df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__k"), *by)
+            .agg(F.count(v).alias(f"{prefix}_n"), F.sum(v).alias(f"{prefix}_s"),
+                 F.sum(v * v).alias(f"{prefix}_q")))
+
+
+def pair_error_sums(predictions: DataFrame, actuals: DataFrame, by=()) -> DataFrame:
+    """Per key (and ``by`` columns of the actual rows): the number of pairs
+    with both values present and their sum of squared errors, without
+    building the pairs.
+
+    Each side is reduced to count, sum and sum of squares per key, so a key
+    repeated on both sides costs one row per side instead of the product of
+    its counts.  With n, s, q for predictions (p) and actuals (a), the pairs'
+    squared errors sum to ``p_n*a_q - 2*a_s*p_s + a_n*p_q``; a key with one
+    value per side uses ``(a - p)^2`` directly."""
+    p = _key_stats(predictions, "uuid", "pred_int_rate", "p")
+    a = _key_stats(actuals, "member_id", "int_rate", "a", by)
+    j = p.join(a, "__k")
+    pn, ps, pq = F.col("p_n"), F.coalesce(F.col("p_s"), F.lit(0.0)), F.coalesce(F.col("p_q"), F.lit(0.0))
+    an, as_, aq = F.col("a_n"), F.coalesce(F.col("a_s"), F.lit(0.0)), F.coalesce(F.col("a_q"), F.lit(0.0))
+    single = (pn == 1) & (an == 1)
+    sse = F.when(single, F.pow(as_ - ps, 2)).otherwise(pn * aq - F.lit(2.0) * as_ * ps + an * pq)
+    return j.select("__k", *by, (pn * an).alias("pairs"), sse.alias("sse"))
+
+
+def mse_without_pairs(predictions: DataFrame, actuals: DataFrame, by=()) -> DataFrame:
+    """Pair count and MSE (NULL with no pair) overall or per ``by`` columns."""
+    sums = pair_error_sums(predictions, actuals, by)
+    grouped = sums.groupBy(*by) if by else sums.groupBy()
+    return grouped.agg(F.sum("pairs").alias("pairs"), F.sum("sse").alias("sse")).select(
+        *by, F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint").alias("pairs"),
+        F.when(F.col("pairs") > 0, F.col("sse") / F.col("pairs")).alias("mse"))
+
+
 def squared_error() -> Column:
     return F.pow(F.col("int_rate").cast("double") - F.col("pred_int_rate").cast("double"), 2)
 
@@ -100,25 +136,28 @@ def mse(pairs: DataFrame) -> Column:
     return F.avg(squared_error())
 
 
-def model_mse(pairs: DataFrame, run_date: dt.date | str, predict_table: str,
-              actual_table: str, indicator: str = "MSE") -> DataFrame:
-    """One dated performance-log row, tagged with the two tables read."""
-    return pairs.agg(
+def model_mse(predictions: DataFrame, actuals: DataFrame, run_date: dt.date | str,
+              predict_table: str, actual_table: str, indicator: str = "MSE") -> DataFrame:
+    """One dated performance-log row, tagged with the two tables read.
+
+    VALUE is the mean squared error over all pairs of a prediction
+    (``uuid``) and an actual rate (``member_id``) sharing a key, NULLs
+    skipped and repeated keys weighted once per pair; computed from per-key
+    sums (``pair_error_sums``) so repeated keys never multiply rows."""
+    m = mse_without_pairs(predictions, actuals)
+    return m.select(
         F.lit(run_date).cast("date").alias("RUNNING_DATE"),
         F.lit(predict_table).alias("PREDICT"),
         F.lit(actual_table).alias("ACTURAL"),
         F.lit(indicator).alias("INDICATER"),
-        F.avg(squared_error()).alias("VALUE"),
+        F.col("mse").alias("VALUE"),
     )
 
 
-def error_by(pairs_with_key: DataFrame, key: str) -> DataFrame:
-    """Pair count and MSE per value of ``key`` (NULL its own group)."""
-    valid = F.col("int_rate").isNotNull() & F.col("pred_int_rate").isNotNull()
-    return pairs_with_key.groupBy(key).agg(
-        F.count_if(valid).alias("pairs"),
-        F.avg(squared_error()).alias("mse"),
-    )
+def error_by(predictions: DataFrame, actuals: DataFrame, column: str) -> DataFrame:
+    """Pair count and MSE per value of the actual rows' ``column`` (NULL its
+    own group), for every value that has at least one matching key."""
+    return mse_without_pairs(predictions, actuals, by=(column,))
 
 
 def prediction_histogram(predictions: DataFrame, width: float = 0.5) -> DataFrame:

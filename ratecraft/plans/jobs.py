@@ -49,7 +49,7 @@ from ratecraft.sinks.tables import (
 )
 from ratecraft.sources.requests import json_records
 from ratecraft.sources.tables import read_table
-from ratecraft.workspace import run_database, scratch_path
+from ratecraft.workspace import run_database, scratch_path, scratch_root
 
 RUN_DATE = dt.date(2024, 1, 1)
 NEXT_DATE = dt.date(2024, 1, 2)
@@ -402,7 +402,9 @@ def prediction_actual_join_job(spark: SparkSession, folder: str) -> DataFrame:
 def model_mse_job(spark: SparkSession, folder: str) -> DataFrame:
     """Append the dated MSE row to the performance log and return it."""
     tables = LoanTables(run_database(spark, "mse"))
-    row = mon.model_mse(_pairs(spark, folder), RUN_DATE, "batch_score", "loan_foundation")
+    preds = batch_score_job(spark, folder)
+    acts = actuals_rows(loan_foundation(spark, folder))
+    row = mon.model_mse(preds, acts, RUN_DATE, "batch_score", "loan_foundation")
     logged = spark.createDataFrame(row.collect(), row.schema)  # one aggregate row
     append_table(logged, tables.performance_log)
     return logged
@@ -410,10 +412,9 @@ def model_mse_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def error_by_sub_grade_job(spark: SparkSession, folder: str) -> DataFrame:
     """Pair count and MSE per raw sub-grade of the actual row."""
-    preds = batch_score_job(spark, folder).select("uuid", "pred_int_rate")
+    preds = batch_score_job(spark, folder)
     acts = loan_foundation(spark, folder).select("member_id", "int_rate", "sub_grade")
-    pairs = preds.join(acts, preds["uuid"] == acts["member_id"], "inner")
-    return mon.error_by(pairs, "sub_grade")
+    return mon.error_by(preds, acts, "sub_grade")
 
 
 def prediction_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -437,6 +438,10 @@ def mse_sample_estimate_job(spark: SparkSession, folder: str) -> DataFrame:
     (at least 10,000)."""
     from ratecraft.operators.sampling import sample_at_least
     pairs = _pairs(spark, folder).where(F.col("int_rate").isNotNull() & F.col("pred_int_rate").isNotNull())
+    # Stored once in the shared checkpoint folder: the sample size rule needs
+    # a count first, and the pairs must not be recomputed for each action.
+    scratch_root(spark)
+    pairs = pairs.checkpoint()
     sample = sample_at_least(pairs, fraction=0.1, minimum=10_000, seed=20240101)
     return sample.agg(F.count(F.lit(1)).alias("sampled_pairs"), mon.mse(sample).alias("mse"))
 
@@ -514,10 +519,8 @@ def request_score_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_validation_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Request rows and distinct ids per client and outcome."""
-    from ratecraft.sources.requests import request_error
-    reqs = requests(spark, folder)
-    _, error = request_error("body")
-    return validation_report(reqs.select("client_id", "request_id", error.alias("error")))
+    from ratecraft.sources.requests import request_errors
+    return validation_report(request_errors(requests(spark, folder)))
 
 
 def late_request_report_job(spark: SparkSession, folder: str) -> DataFrame:

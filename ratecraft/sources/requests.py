@@ -37,32 +37,45 @@ def _is_number_type(type_name: Column) -> Column:
             | type_name.startswith("DECIMAL"))
 
 
-def request_error(body: Column | str, features: Sequence[str] = FEATURES) -> tuple[Column, Column]:
-    """Return ``(variant, error)`` columns for a JSON body column."""
-    b = F.col(body) if isinstance(body, str) else body
-    v = F.try_parse_json(b)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
-    values = [F.try_variant_get(v, _path(f), "variant") for f in features]
-    all_present = F.lit(True)
-    all_numbers = F.lit(True)
-    for val in values:
-        all_present = all_present & val.isNotNull()
-        all_numbers = all_numbers & F.coalesce(_is_number_type(F.schema_of_variant(val)), F.lit(False))
-    error = (F.when(~is_object, F.lit(NOT_OBJECT))
-             .when(~all_present, F.lit(MISSING_KEY))
-             .when(~all_numbers, F.lit(NOT_NUMBER)))
-    return v, error
+def _parse(df: DataFrame, body: str, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Parse each body once and pull the 16 feature values out as small
+    variants; every later check reads those, not the body."""
+    staged = df.select(*keep, F.try_parse_json(F.col(body)).alias("__v"))
+    return staged.select(
+        *keep,
+        F.coalesce(F.schema_of_variant("__v").startswith("OBJECT<"), F.lit(False)).alias("__object"),
+        *[F.try_variant_get("__v", _path(f), "variant").alias(f"__f{i}") for i, f in enumerate(features)],
+    )
+
+
+def _error(n_features: int) -> Column:
+    present = F.lit(True)
+    numbers = F.lit(True)
+    for i in range(n_features):
+        val = F.col(f"__f{i}")
+        present = present & val.isNotNull()
+        numbers = numbers & F.coalesce(_is_number_type(F.schema_of_variant(val)), F.lit(False))
+    return (F.when(~F.col("__object"), F.lit(NOT_OBJECT))
+            .when(~present, F.lit(MISSING_KEY))
+            .when(~numbers, F.lit(NOT_NUMBER)))
+
+
+def request_errors(df: DataFrame, body: str = "body", features: Sequence[str] = FEATURES,
+                   keep: Sequence[str] = ("request_id", "client_id")) -> DataFrame:
+    """``keep`` columns and the first failing check (``error``, NULL when valid)."""
+    parsed = _parse(df, body, features, keep)
+    return parsed.select(*keep, _error(len(features)).alias("error"))
 
 
 def json_records(df: DataFrame, body: str = "body", features: Sequence[str] = FEATURES,
                  keep: Sequence[str] = ("request_id", "received_at")) -> DataFrame:
     """One row per input row: ``keep`` columns, the features as doubles and
     ``error``.  Features are NULL for an invalid body."""
-    v, error = request_error(body, features)
-    staged = df.select(*keep, v.alias("__v"), error.alias("error"))
-    return staged.select(
+    parsed = _parse(df, body, features, keep)
+    checked = parsed.select("*", _error(len(features)).alias("error"))
+    return checked.select(
         *keep,
-        *[F.when(F.col("error").isNull(),
-                 F.try_variant_get(F.col("__v"), _path(f), "double")).alias(f) for f in features],
+        *[F.when(F.col("error").isNull(), F.try_variant_get(F.col(f"__f{i}"), "$", "double")).alias(f)
+          for i, f in enumerate(features)],
         "error",
     )

@@ -24,18 +24,45 @@ def test_mse_over_fanned_out_join(spark):
     loans = edge_loans(spark)
     model = load_tree_ensemble(stand_in_model(spark))
     preds = score(feature_table(loans), model)
-    pairs = mon.prediction_actual_pairs(preds, loans.select("member_id", "int_rate"))
-    assert pairs.count() == 8
-    value = mon.model_mse(pairs, "2024-01-01", "p", "a").first().VALUE
+    acts = loans.select("member_id", "int_rate")
+    assert mon.prediction_actual_pairs(preds, acts).count() == 8
+    value = mon.model_mse(preds, acts, "2024-01-01", "p", "a").first().VALUE
     assert value == pytest.approx(6.75 / 7)
 
 
+def test_pair_free_mse_matches_brute_force(spark):
+    import random
+    rng = random.Random(7)
+    # Made-up keys: one hot key repeated on both sides, NULLs on both sides.
+    preds = [("hot", rng.choice([None, 10.0, 12.5]) if i % 7 else None) for i in range(300)]
+    preds += [(f"k{i}", 9.0 + i % 5) for i in range(50)] + [(None, 1.0)]
+    acts = [("hot", rng.choice([None, 11.0, 14.25]), "A1" if i % 2 else None) for i in range(200)]
+    acts += [(f"k{i}", 8.5 + i % 3 if i % 4 else None, "B2") for i in range(60)] + [(None, 3.0, "C")]
+    p = spark.createDataFrame(preds, "uuid string, pred_int_rate float")
+    a = spark.createDataFrame(acts, "member_id string, int_rate double, sub_grade string")
+    brute = {}
+    for k1, pv in preds:
+        for k2, av, sg in acts:
+            if k1 is not None and k1 == k2:
+                n, s2 = brute.get(sg, (0, 0.0))
+                ok = pv is not None and av is not None
+                brute[sg] = (n + ok, s2 + ((av - pv) ** 2 if ok else 0.0))
+    got = {r.sub_grade: (r.pairs, r.mse) for r in mon.error_by(p, a, "sub_grade").collect()}
+    assert set(got) == set(brute)
+    for sg, (n, s2) in brute.items():
+        assert got[sg][0] == n
+        assert (got[sg][1] is None) if n == 0 else got[sg][1] == pytest.approx(s2 / n, rel=1e-9)
+    total_n = sum(n for n, _ in brute.values())
+    total = mon.model_mse(p, a, "2024-01-01", "p", "a").first().VALUE
+    assert total == pytest.approx(sum(s2 for _, s2 in brute.values()) / total_n, rel=1e-9)
+
+
 def test_no_matching_keys_gives_null_mse(spark):
     loans = edge_loans(spark)
     model = load_tree_ensemble(stand_in_model(spark))
     preds = score(feature_table(loans), model)
     acts = loans.select(F.concat(F.lit("x"), "member_id").alias("member_id"), "int_rate")
-    row = mon.model_mse(mon.prediction_actual_pairs(preds, acts), "2024-01-01", "p", "a").first()
+    row = mon.model_mse(preds, acts, "2024-01-01", "p", "a").first()
     assert row.VALUE is None and row.INDICATER == "MSE"
 
 
