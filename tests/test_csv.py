@@ -107,3 +107,25 @@ def test_ingest_trims_keys_and_fails_on_bad_rate(spark, tmp_dir):
     with pytest.raises(LoadError):
         ingest_drop_folder(spark, os.path.join(tmp_dir, "bad"), t)
     assert spark.table(t).count() == 2
+
+
+def test_records_are_the_same_when_files_are_split(spark, landing):
+    """Line numbers and records must not depend on how files are split into tasks."""
+    from ratecraft.sources.landing import list_files, numbered_lines, records
+
+    def snapshot():
+        files = list_files(spark, landing)
+        lines = numbered_lines(spark, files)
+        got_lines = sorted((r.path, r.line_no, r.line) for r in lines.collect())
+        got_records = sorted((r.path, r.line_no, r.record_no, r.record) for r in records(lines).collect())
+        return got_lines, got_records
+
+    whole = snapshot()
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16")
+    try:
+        split = snapshot()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert split == whole
+    assert ("in/dt=1/a.csv", 4, 4, '3,"two\nlines",3') in whole[1]
