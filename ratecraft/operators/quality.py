@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,24 +50,25 @@ def _row_counts(df: DataFrame, name: str) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return left.join(right, cond, how)
+def _side_counts(left: DataFrame, right: DataFrame, left_name: str, right_name: str) -> DataFrame:
+    """Per distinct full row: how often it occurs on each side.
 
+    The two sides are tagged and stacked, then reduced in one grouped
+    aggregate (NULL equals NULL in grouping), which replaces a join on every
+    column: one shuffle, and identical rows are combined on each executor
+    before it."""
+    cols = left.columns
+    tagged = (left.select(*[F.col(f"`{c}`") for c in cols], F.lit(1).alias("__l"), F.lit(0).alias("__r"))
+              .union(right.toDF(*cols).select(*[F.col(f"`{c}`") for c in cols],
+                                              F.lit(0).alias("__l"), F.lit(1).alias("__r"))))
+    return tagged.groupBy(*cols).agg(F.sum("__l").alias(left_name), F.sum("__r").alias(right_name))
 
-def source_overlap(a: DataFrame, b: DataFrame, key: str = "member_id") -> DataFrame:
-    """Distinct full rows present in both tables, with their count in each.
 
-    Each side is first reduced to (row, count), then the two are joined on all
-    columns with NULL-safe equality (planned as an equi-join)."""
-    cols = a.columns
-    ca = _row_counts(a, "rows_a")
-    cb = _row_counts(b.toDF(*cols), "rows_b")
-    j = _null_safe_join(ca, cb, cols, "inner")
-    return j.select(ca[key].alias(key), "rows_a", "rows_b")
+def source_overlap(a: DataFrame, b: DataFrame, key: str = "member_id") -> DataFrame:
+    """Distinct full rows present in both tables, with their count in each."""
+    counts = _side_counts(a, b, "rows_a", "rows_b")
+    return (counts.where((F.col("rows_a") > 0) & (F.col("rows_b") > 0))
+            .select(key, F.col("rows_a").cast("bigint"), F.col("rows_b").cast("bigint")))
 
 
 def duplicate_keys(df: DataFrame, key: str = "member_id") -> DataFrame:
@@ -85,17 +86,12 @@ def duplicate_keys(df: DataFrame, key: str = "member_id") -> DataFrame:
 def snapshot_diff(before: DataFrame, after: DataFrame, key: str = "member_id") -> DataFrame:
     """Keys added, removed or changed between two snapshots (bags of rows per key).
 
-    Both sides are reduced to (row, count) and full-outer joined on the whole
-    row; a key is changed when any of its rows has a different count."""
-    cols = before.columns
-    cb = _row_counts(before.where(F.col(key).isNotNull()), "__b")
-    ca = _row_counts(after.toDF(*cols).where(F.col(key).isNotNull()), "__a")
-    j = _null_safe_join(cb, ca, cols, "full_outer")
-    k = F.coalesce(cb[key], ca[key])
-    nb = F.coalesce(F.col("__b"), F.lit(0))
-    na = F.coalesce(F.col("__a"), F.lit(0))
-    per_key = (j.select(k.alias(key), nb.alias("nb"), na.alias("na"))
-               .groupBy(key)
+    Per distinct full row, its count on each side (``_side_counts``); a key is
+    changed when any of its rows has different counts.  Two aggregates, both
+    pre-aggregated on each executor."""
+    counts = _side_counts(before.where(F.col(key).isNotNull()),
+                          after.where(F.col(key).isNotNull()), "nb", "na")
+    per_key = (counts.groupBy(key)
                .agg(F.sum("nb").alias("rows_before"), F.sum("na").alias("rows_after"),
                     F.max(F.when(F.col("nb") != F.col("na"), 1).otherwise(0)).alias("diff")))
     status = (F.when(F.col("rows_before") == 0, "added")
@@ -118,7 +114,7 @@ def top_titles(df: DataFrame, column: str = "emp_title", k: int = 20) -> DataFra
     counts = (df.select(norm).where(F.col("title").isNotNull())
               .groupBy("title").agg(F.count(F.lit(1)).alias("rows")))
     top = counts.orderBy(F.col("rows").desc(), F.col("title").asc()).limit(k)
-    from pyspark.sql import Window
+    # Ranking the k kept rows needs one partition; k is small and fixed.
     w = Window.orderBy(F.col("rows").desc(), F.col("title").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "title", "rows")
 
@@ -162,7 +158,6 @@ def population_stability(base: DataFrame, current: DataFrame, columns: Sequence[
     bb = bucketed(base, "n_base")
     cc = bucketed(current, "n_current")
     j = bb.join(cc, ["feature", "bin"], "full_outer").na.fill(0, ["n_base", "n_current"])
-    from pyspark.sql import Window
     w = Window.partitionBy("feature")
     pb = F.greatest(F.col("n_base") / F.sum("n_base").over(w), F.lit(epsilon))
     pc = F.greatest(F.col("n_current") / F.sum("n_current").over(w), F.lit(epsilon))

@@ -107,3 +107,32 @@ def test_volume_windows(spark, tmp_dir):
     want = (df.where(F.col("received_at") < F.col("sent_at") + F.expr("INTERVAL 24 HOURS"))
             .groupBy("client_id", F.date_trunc("hour", "sent_at").alias("w")).count().collect())
     assert got == sorted((r.client_id, r.w, r["count"]) for r in want)
+
+
+def drop_last_commit(ckpt):
+    """Make the stream replay its last batch, as after a crash between the
+    output write and the commit."""
+    commits = os.path.join(ckpt, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
+def test_replayed_batches_add_nothing(spark, tmp_dir):
+    model = load_tree_ensemble(stand_in_model(spark))
+    rows = requests_rows()
+    src, names = staged(spark, tmp_dir, rows, 3)
+    release(tmp_dir, names)
+    df = spark.createDataFrame(rows, REQUEST_SCHEMA)
+    out1, ck1 = os.path.join(tmp_dir, "o1"), os.path.join(tmp_dir, "c1")
+    stream_score(stream_of(spark, src), model, out1, ck1)
+    drop_last_commit(ck1)
+    stream_score(stream_of(spark, src), model, out1, ck1)
+    assert spark.read.parquet(out1).count() == len(rows)
+    out2, ck2 = os.path.join(tmp_dir, "o2"), os.path.join(tmp_dir, "c2")
+    stream_dedup_score(stream_of(spark, src), model, out2, ck2)
+    drop_last_commit(ck2)
+    stream_dedup_score(stream_of(spark, src), model, out2, ck2)
+    assert read_dedup_output(spark, out2).count() == first_copies(df).count()
