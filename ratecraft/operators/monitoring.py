@@ -186,3 +186,16 @@ def quantile_rows(values: DataFrame, column: str, quantiles, out_name: str,
     approx = values.agg(F.percentile_approx(F.col(column).cast("double"), qs, accuracy).alias("__q"))
     return (approx.select(F.posexplode(F.array(*[F.lit(q) for q in qs])).alias("__i", "quantile"), "__q")
             .select("quantile", F.col("__q")[F.col("__i")].alias(out_name)))
+
+
+def rate_profile(loans: DataFrame, key: str) -> DataFrame:
+    """Per value of ``key`` (NULL its own group): rows, rows with a rate, and
+    the exact mean (nine decimals), min and max of ``int_rate``."""
+    rate = F.col("int_rate")
+    return loans.groupBy(key).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(rate).alias("rated"),
+        exact_mean(rate).alias("mean_rate"),
+        F.min(rate).alias("min_rate"),
+        F.max(rate).alias("max_rate"),
+    )

@@ -417,6 +417,20 @@ def error_by_sub_grade_job(spark: SparkSession, folder: str) -> DataFrame:
     return mon.error_by(preds, acts, "sub_grade")
 
 
+def error_by_state_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pair count and MSE per borrower state of the actual row, to see where
+    the model misprices geographically."""
+    preds = batch_score_job(spark, folder)
+    acts = loan_foundation(spark, folder).select("member_id", "int_rate", "addr_state")
+    return mon.error_by(preds, acts, "addr_state")
+
+
+def rate_by_sub_grade_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, rated rows and the mean, min and max actual rate per raw
+    sub-grade, to watch the target against the credit grade the model uses."""
+    return mon.rate_profile(loan_foundation(spark, folder), "sub_grade")
+
+
 def prediction_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions counted in half-point bins."""
     return mon.prediction_histogram(batch_score_job(spark, folder))

@@ -4,6 +4,7 @@ from decimal import Decimal
 
 from ratecraft.loans import LOAN_COLUMNS, MODEL_NODE_SCHEMA, loan_schema
 
+# Loan rows made up for the tests, each pinning one rule.
 # (member_id, loan_amnt, term, annual_inc, sub_grade, home_ownership, purpose, int_rate)
 EDGE_ROWS = [
     ("e1", "17600", "60 months", "20000", "F2", "RENT", "other", "18"),
