@@ -33,6 +33,8 @@ def _edges(nodes: DataFrame) -> DataFrame:
 def validate_trees(nodes: DataFrame, checkpoint_every: int = 8) -> DataFrame:
     """Per tree: nodes, leaves, depth (longest root-to-leaf path; NULL with a
     cycle), nodes reachable from node 0, and whether it is a well-formed tree."""
+    from ratecraft.workspace import scratch_root
+    scratch_root(nodes.sparkSession)
     nodes = nodes.select("tree_id", "node_id", "feature", "threshold", "yes_id", "no_id",
                          "missing_id", "leaf")
     edges = _edges(nodes).persist()
@@ -96,6 +98,10 @@ def validate_trees(nodes: DataFrame, checkpoint_every: int = 8) -> DataFrame:
         reach_n.cast("bigint").alias("reachable"),
         valid.alias("valid"),
     )
+    # The report is small (one row per tree): store it so the cached edge
+    # list can be released.
+    result = result.checkpoint()
+    edges.unpersist()
     return result
 
 
