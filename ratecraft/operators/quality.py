@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratecraft.functions.text import normalize_title
+from ratecraft.operators.keysets import repeated_keys, rows_with_keys, shared_keys
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -65,7 +66,14 @@ def _side_counts(left: DataFrame, right: DataFrame, left_name: str, right_name:
 
 
 def source_overlap(a: DataFrame, b: DataFrame, key: str = "member_id") -> DataFrame:
-    """Distinct full rows present in both tables, with their count in each."""
+    """Distinct full rows present in both tables, with their count in each.
+
+    Equal rows share their key, so only keys present in both tables are
+    looked at: those keys are found from the key column first, and only
+    their rows are grouped on every column."""
+    shared, n = shared_keys(a, b, key)
+    a = rows_with_keys(a, shared, key, n)
+    b = rows_with_keys(b.toDF(*a.columns), shared, key, n)
     counts = _side_counts(a, b, "rows_a", "rows_b")
     return (counts.where((F.col("rows_a") > 0) & (F.col("rows_b") > 0))
             .select(key, F.col("rows_a").cast("bigint"), F.col("rows_b").cast("bigint")))
@@ -74,9 +82,11 @@ def source_overlap(a: DataFrame, b: DataFrame, key: str = "member_id") -> DataFr
 def duplicate_keys(df: DataFrame, key: str = "member_id") -> DataFrame:
     """Keys on two or more rows, with their row count and distinct full rows.
 
-    Two aggregates: (key, full row) -> count, then key -> sum and count; both
-    pre-aggregate per executor, so a hot key does not overload one task."""
-    per_row = _row_counts(df, "__n")
+    Repeated keys are found from the key column alone; only their rows are
+    then grouped on every column and per key.  Every aggregate pre-aggregates
+    per executor, so a hot key does not overload one task."""
+    repeated, n = repeated_keys(df, key)
+    per_row = _row_counts(rows_with_keys(df, repeated, key, n), "__n")
     return (per_row.where(F.col(key).isNotNull())
             .groupBy(key)
             .agg(F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
