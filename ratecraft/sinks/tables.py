@@ -63,11 +63,29 @@ def overwrite_table(df: DataFrame, name: str) -> None:
     if db:
         ensure_database(spark, db)
     staging = f"{db + '.' if db else ''}{table}__staging_{run_id()}"
-    df.write.format("parquet").mode("errorifexists").saveAsTable(staging)
+    try:
+        df.write.format("parquet").mode("errorifexists").saveAsTable(staging)
+    except Exception:
+        _remove_failed_staging(spark, db, staging)
+        raise
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(name)}")
 
 
+def _remove_failed_staging(spark: SparkSession, db: str | None, staging: str) -> None:
+    """Remove what a failed write left of the staging table made by this run."""
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(staging)}")
+    rows = spark.sql(f"DESCRIBE DATABASE `{db or spark.catalog.currentDatabase()}`").collect()
+    location = next((r[1] for r in rows if r[0] == "Location"), None)
+    if not location:
+        return
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location.rstrip("/") + "/" + _split(staging)[1].lower())
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path):
+        fs.delete(path, True)
+
+
 def append_table(df: DataFrame, name: str) -> None:
     """Append ``df``; the first append creates the table with ``df``'s names
     and types, later ones match columns by name.  A rerun appends again."""

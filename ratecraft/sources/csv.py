@@ -89,28 +89,35 @@ def strict_value(c: str, dtype: T.DataType):
 
 def typed_records(text: DataFrame, schema: T.StructType) -> DataFrame:
     """Type a positional all-text table.  Adds ``__ok`` (every field typed and
-    the field count right) next to the typed columns."""
+    the field count right) and ``__raw`` (the record as CSV text) next to the
+    typed columns."""
     typed_cols, ok = [], F.col(CORRUPT).isNull()
     for f in schema.fields:
         v, good = strict_value(f.name, f.dataType)
         typed_cols.append(v.alias(f.name))
         ok = ok & good
-    return text.select(*typed_cols, ok.alias("__ok"))
+    raw = F.coalesce(F.col(CORRUPT), F.to_csv(F.struct(*[F.col(f"`{c}`") for c in schema.fieldNames()])))
+    return text.select(*typed_cols, ok.alias("__ok"), raw.alias("__raw"))
+
+
+BAD_RECORD = "record does not fit the declared schema"
 
 
 def load_typed(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType,
                recursive: bool = True, pattern: str | None = "*.csv") -> DataFrame:
-    """Read CSV files into ``schema`` by position and fail on any bad record.
-
-    Every record is checked in one aggregate pass before the rows are
-    returned (Spark's FAILFAST mode only checks the columns a query reads).
-    Raises ``LoadError`` naming the number of bad records."""
+    """Read CSV files into ``schema`` by position; any bad record fails the
+    query that consumes the rows.
+
+    Every record is checked, whichever columns are read later (Spark's
+    FAILFAST mode only checks the columns a query reads): each output value
+    carries the check, so a write of these rows fails on the first record
+    with a wrong field count or a value that does not fit its type, naming
+    that record."""
     text = read_csv_positional(spark, paths, schema.fieldNames(), recursive, pattern)
     typed = typed_records(text, schema)
-    bad = typed.where(~F.col("__ok")).count()
-    if bad:
-        raise LoadError(f"{bad} record(s) do not fit the declared schema")
-    return typed.drop("__ok")
+    fail = F.raise_error(F.concat(F.lit(BAD_RECORD + ": "), F.col("__raw")))
+    return typed.select(*[F.when(F.col("__ok"), F.col(f"`{f.name}`")).otherwise(fail.cast(f.dataType)).alias(f.name)
+                          for f in schema.fields])
 
 
 def infer_types(text: DataFrame) -> DataFrame:
