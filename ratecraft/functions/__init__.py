@@ -9,8 +9,9 @@ from ratecraft.functions.numeric import (
     term_months,
 )
 from ratecraft.functions.text import is_blank, is_missing, normalize_title
+from ratecraft.functions.time import utc_date
 
 __all__ = [
     "credit_rating", "debt_income_ratio", "safe_numeric", "strip_space", "term_months",
-    "is_blank", "is_missing", "normalize_title",
+    "is_blank", "is_missing", "normalize_title", "utc_date",
 ]

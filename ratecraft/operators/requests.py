@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratecraft.functions.time import utc_date
 from ratecraft.loans import FEATURES
 from ratecraft.operators.scoring import TreeEnsemble, prediction_text, score
 from ratecraft.sources.requests import json_records
@@ -59,7 +60,7 @@ def late_report(requests: DataFrame, late_seconds: float = 3600.0) -> DataFrame:
     arrived ``late_seconds`` or more after sending, and the worst delay."""
     first = first_copies(requests.select("request_id", "client_id", "sent_at", "received_at"))
     d = delay_seconds()
-    return (first.groupBy("client_id", F.to_date("sent_at").alias("sent_date"))
+    return (first.groupBy("client_id", utc_date("sent_at").alias("sent_date"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count_if(d >= late_seconds).alias("late"),
                  F.max(d).alias("max_delay_seconds")))
@@ -70,7 +71,7 @@ def daily_predictions(scored_first: DataFrame) -> DataFrame:
     prediction.  ``scored_first`` holds one scored row per request id with
     ``client_id`` and ``sent_at``."""
     valid = scored_first.where(F.col("error").isNull())
-    return (valid.groupBy("client_id", F.to_date("sent_at").alias("sent_date"))
+    return (valid.groupBy("client_id", utc_date("sent_at").alias("sent_date"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.avg(F.col("pred_int_rate").cast("double")).alias("mean_pred"),
                  F.min("pred_int_rate").alias("min_pred"),

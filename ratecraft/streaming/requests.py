@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratecraft.functions.time import utc_date
 from ratecraft.operators.requests import first_copies, score_requests
 from ratecraft.operators.scoring import TreeEnsemble
 
@@ -72,7 +73,7 @@ def stream_dedup_score(stream: DataFrame, model: TreeEnsemble, output: str, chec
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         first = first_copies(batch.select("request_id", "client_id", "received_at", "body"))
-        scored = score_requests(first, model).withColumn("received_date", F.to_date("received_at"))
+        scored = score_requests(first, model).withColumn("received_date", utc_date("received_at"))
         scored = scored.persist()
         try:
             lo = scored.agg(F.min("received_date")).first()[0]

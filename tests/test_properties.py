@@ -51,3 +51,20 @@ def test_features_do_not_depend_on_partitioning(spark):
     one = sorted(tuple(r) for r in feature_table(loans.coalesce(1)).collect())
     many = sorted(tuple(r) for r in feature_table(loans.repartition(13)).collect())
     assert one == many
+
+
+def test_request_days_are_utc_days(spark):
+    import datetime as dt
+
+    from ratecraft.operators.requests import late_report
+    # Made-up requests sent just before and after midnight UTC.
+    rows = [("a", "c", dt.datetime(2024, 1, 1, 23, 30), dt.datetime(2024, 1, 2, 1, 0)),
+            ("b", "c", dt.datetime(2024, 1, 2, 0, 30), dt.datetime(2024, 1, 2, 0, 31))]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        df = spark.createDataFrame(rows, "request_id string, client_id string, sent_at timestamp, received_at timestamp")
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = sorted((str(r.sent_date), r.requests, r.late) for r in late_report(df).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [("2024-01-01", 1, 1), ("2024-01-02", 1, 0)]
