@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratecraft.workspace import run_id
@@ -148,10 +149,4 @@ def read_dated_snapshot(spark: SparkSession, name: str, run_date: dt.date | str,
                         date_column: str = "run_date") -> DataFrame:
     """Rows of one run date (partition-pruned), without the date column."""
     t = spark.table(name)
-    day = str(run_date)
-    return t.where(t[date_column] == F_date(day)).drop(date_column)
-
-
-def F_date(day: str):
-    from pyspark.sql import functions as F
-    return F.lit(day).cast("date")
+    return t.where(t[date_column] == F.lit(str(run_date)).cast("date")).drop(date_column)

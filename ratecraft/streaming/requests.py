@@ -134,8 +134,3 @@ def read_volume_windows(spark: SparkSession, output: str) -> DataFrame:
     latest = (rows.groupBy("client_id", "window_start")
               .agg(F.max_by("requests", "batch_id").alias("requests")))
     return latest.select("client_id", "window_start", F.col("requests").cast("bigint"))
-
-
-def first_copy_batch(df: DataFrame) -> DataFrame:
-    """Batch equivalent of the de-duplicated stream (for checks)."""
-    return first_copies(df)

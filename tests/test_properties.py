@@ -68,3 +68,35 @@ def test_request_days_are_utc_days(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == [("2024-01-01", 1, 1), ("2024-01-02", 1, 0)]
+
+
+number_texts = st.one_of(
+    st.from_regex(r"\A[ \t]{0,2}[+-]?[0-9]{1,8}(\.[0-9]{0,12})?([eE][+-]?[0-9]{1,2})?[ \t]{0,2}\Z"),
+    st.from_regex(r"\A[+-]?\.[0-9]{1,10}\Z"),
+    st.text(alphabet="0123456789.,+-eE %nNa/ \t", max_size=8),
+)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(number_texts, min_size=1, max_size=30))
+def test_safe_numeric_against_python(spark, texts):
+    import re
+    from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+
+    from ratecraft.functions import safe_numeric
+
+    pattern = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+
+    def expected(t):
+        s = t.strip(" \t\n\r\f\v")
+        if not pattern.match(s):
+            return None
+        try:
+            v = Decimal(s).quantize(Decimal("0.000000001"), rounding=ROUND_HALF_UP)
+        except InvalidOperation:
+            return None
+        return v if abs(v) < Decimal(10) ** 29 else None
+
+    df = spark.createDataFrame([(t,) for t in texts], "x string")
+    got = [r[0] for r in df.select(safe_numeric("x")).collect()]
+    assert got == [expected(t) for t in texts]
