@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.time import utc_date
 from ratecraft.loans import FEATURES
-from ratecraft.operators.scoring import TreeEnsemble, prediction_text, score
+from ratecraft.operators.scoring import TreeEnsemble, score
 from ratecraft.sources.requests import json_records
 
 REQUEST_SCORE_COLUMNS = ("request_id", "client_id", "received_at", "pred_int_rate",
@@ -19,12 +19,12 @@ def score_requests(requests: DataFrame, model: TreeEnsemble, body: str = "body",
     """One output row per request row: ``keep`` columns, the prediction and
     its text, or an error and no prediction.  A bad request never fails the job."""
     parsed = json_records(requests, body=body, keep=keep)
-    scored = score(parsed, model)
-    pred = F.when(F.col("error").isNull(), F.col("pred_int_rate"))
+    scored = score(parsed, model, text_output="prediction_text")
+    valid = F.col("error").isNull()
     return scored.select(
         *keep,
-        pred.alias("pred_int_rate"),
-        F.when(F.col("error").isNull(), prediction_text()).alias("prediction_text"),
+        F.when(valid, F.col("pred_int_rate")).alias("pred_int_rate"),
+        F.when(valid, F.col("prediction_text")).alias("prediction_text"),
         "error",
     )
 

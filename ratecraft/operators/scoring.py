@@ -184,8 +184,17 @@ def _with_double_features(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return df.select("*", *[F.col(f).cast("double").alias(_TMP + f) for f in features])
 
 
-def score(df: DataFrame, model: TreeEnsemble, output: str = "pred_int_rate") -> DataFrame:
-    """Append ``output`` (float) with the model's prediction to every row.
+def float32_text(values: np.ndarray) -> list[str | None]:
+    """Shortest decimal text that reads back as each 32-bit float, always
+    with a digit after the point (``17.0``, ``9.984375``); NaN gives None."""
+    return [None if np.isnan(v) else np.format_float_positional(v, unique=True, trim="0")
+            for v in values.astype(np.float32)]
+
+
+def score(df: DataFrame, model: TreeEnsemble, output: str = "pred_int_rate",
+          text_output: str | None = None) -> DataFrame:
+    """Append ``output`` (float) with the model's prediction to every row,
+    and with ``text_output`` also its shortest decimal text.
 
     All input columns are kept unchanged; the feature columns are looked up by
     the model's feature names."""
@@ -193,14 +202,19 @@ def score(df: DataFrame, model: TreeEnsemble, output: str = "pred_int_rate") ->
     tmp = [_TMP + f for f in model.features]
     staged = _with_double_features(df, model.features)
     keep = [f.name for f in df.schema.fields]
-    out_schema = T.StructType(list(df.schema.fields) + [T.StructField(output, T.FloatType(), True)])
+    extra = [T.StructField(output, T.FloatType(), True)]
+    if text_output:
+        extra.append(T.StructField(text_output, T.StringType(), True))
+    out_schema = T.StructType(list(df.schema.fields) + extra)
+    names = keep + [f.name for f in extra]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             pred, _ = model.predict(_feature_matrix(b, tmp))
-            out = pa.array(pred, type=pa.float32(), mask=np.isnan(pred))
-            arrays = [b.column(c) for c in keep] + [out]
-            yield pa.RecordBatch.from_arrays(arrays, names=keep + [output])
+            arrays = [b.column(c) for c in keep] + [pa.array(pred, type=pa.float32(), mask=np.isnan(pred))]
+            if text_output:
+                arrays.append(pa.array(float32_text(pred), type=pa.string()))
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     return staged.mapInArrow(run, out_schema)
 
@@ -238,8 +252,3 @@ def leaf_contributions(df: DataFrame, model: TreeEnsemble,
             yield pa.RecordBatch.from_arrays(arrays, names=key + ["tree_id", "leaf_node", "leaf"])
 
     return staged.mapInArrow(run, out_schema)
-
-
-def prediction_text(c: str = "pred_int_rate"):
-    """Shortest decimal text that reads back as the 32-bit prediction (``17.0``)."""
-    return F.col(c).cast("string")

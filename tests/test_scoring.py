@@ -160,8 +160,12 @@ def test_model_size_is_checked(spark):
 
 def test_prediction_text_round_trips(spark):
     model = load_tree_ensemble(stand_in_model(spark))
-    rows = score(feature_table(edge_loans(spark)), model).select(
-        "pred_int_rate", F.col("pred_int_rate").cast("string").alias("t")).collect()
+    rows = score(feature_table(edge_loans(spark)), model, text_output="t").collect()
     for r in rows:
         assert np.float32(float(r.t)) == np.float32(r.pred_int_rate) and "." in r.t
         assert not math.isnan(r.pred_int_rate)
+    from ratecraft.operators.scoring import float32_text
+    values = np.array([17.0, 9.984375, 0.1, 1e10, np.nan, 2.0 ** -20], dtype=np.float32)
+    texts = float32_text(values)
+    assert texts[:5] == ["17.0", "9.984375", "0.1", "10000000000.0", None]
+    assert np.float32(texts[5]) == values[5] and "e" not in texts[5]
