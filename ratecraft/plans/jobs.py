@@ -323,6 +323,17 @@ def data_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return logged
 
 
+def summary_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot and summarise the inputs for 2024-01-01 with loans_a only and
+    for 2024-01-02 with both sources; return the summary log, one row per run."""
+    tables = LoanTables(run_database(spark, "summary_history"))
+    for day, loans in ((RUN_DATE, loans_a(spark, folder)), (NEXT_DATE, loan_foundation(spark, folder))):
+        write_dated_snapshot(input_snapshot_rows(loans), tables.input_snapshot, day)
+        snap = read_dated_snapshot(spark, tables.input_snapshot, day)
+        append_table(mon.data_summary(snap, day), tables.summary_log)
+    return spark.table(tables.summary_log)
+
+
 def summary_by_state_job(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, term missing rate and means per borrower state."""
     return mon.summary_by(loan_foundation(spark, folder), "addr_state")
