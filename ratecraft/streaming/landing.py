@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratecraft.functions.numeric import NUMBER_PATTERN, strip_space
 from ratecraft.loans import LOAN_COLUMNS, RAW_COLUMNS
 from ratecraft.operators.prepare import surrogate_key
+from ratecraft.plans.ingest import clean_loan_records
 
 CORRUPT = "_corrupt_record"
 
@@ -29,24 +29,15 @@ def landing_stream(spark: SparkSession, root: str, files_per_batch: int | None =
 
 
 def classify_records(rows: DataFrame) -> DataFrame:
-    """Trim and type raw records and give each a ``reason`` when it cannot be
-    loaded: ``field_count`` or ``int_rate`` (non-empty, not a number).  The
-    raw text is kept as ``record`` (rebuilt as CSV when the reader did not
-    flag the record)."""
-    cols = []
-    rate_bad = F.lit(False)
-    for c in LOAN_COLUMNS:
-        t = strip_space(F.col(f"`{c}`"))
-        t = F.when(t != "", t)
-        if c == "int_rate":
-            rate_bad = t.isNotNull() & ~t.rlike(NUMBER_PATTERN)
-            cols.append(F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,9)")).alias(c))
-        else:
-            cols.append(t.alias(c))
+    """Trim and type raw records (as ``clean_loan_records``) and give each a
+    ``reason`` when it cannot be loaded: ``field_count`` or ``int_rate``
+    (non-empty, not a number).  The raw text is kept as ``record`` (rebuilt
+    as CSV when the reader did not flag the record)."""
     record = F.coalesce(F.col(CORRUPT), F.to_csv(F.struct(*[F.col(f"`{c}`") for c in RAW_COLUMNS]),
                                                  {"quote": '"', "escape": '"'}))
-    reason = F.when(F.col(CORRUPT).isNotNull(), "field_count").when(rate_bad, "int_rate")
-    return rows.select(*cols, "path", record.alias("record"), reason.alias("reason"))
+    cleaned = clean_loan_records(rows.select("*", record.alias("record")), keep=("path", "record", CORRUPT))
+    reason = F.when(F.col(CORRUPT).isNotNull(), "field_count").when(~F.col("__rate_ok"), "int_rate")
+    return cleaned.select(*LOAN_COLUMNS, "path", "record", reason.alias("reason"))
 
 
 def stream_ingest(stream: DataFrame, loans_out: str, quarantine_out: str, checkpoint: str,

@@ -129,3 +129,25 @@ def test_records_are_the_same_when_files_are_split(spark, landing):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert split == whole
     assert ("in/dt=1/a.csv", 4, 4, '3,"two\nlines",3') in whole[1]
+
+
+def test_stream_ingest_sets_bad_records_aside(spark, landing, tmp_dir):
+    from ratecraft.loans import RAW_COLUMNS
+    from ratecraft.streaming.landing import landing_stream, read_batches, stream_ingest
+
+    # Made-up loan records: one good, one with a percent rate, one short record.
+    header = ",".join(RAW_COLUMNS)
+
+    def line(i, rate):
+        vals = dict.fromkeys(RAW_COLUMNS, "")
+        vals.update(id=str(i), int_rate=rate, term=" 36 months")
+        return ",".join(vals[c] for c in RAW_COLUMNS)
+    write(tmp_dir, "land/dt=1/a.csv", "\n".join([header, line(1, " 6.5"), line(2, "13.56%")]))
+    write(tmp_dir, "land/dt=2/sub/b.csv", "\n".join([header, "3,,1000"]))
+    write(tmp_dir, "land/dt=2/b.csv.bak", "\n".join([header, line(9, "1")]))
+    loans, bad, ckpt = (os.path.join(tmp_dir, n) for n in ("loans", "bad", "ckpt"))
+    stream_ingest(landing_stream(spark, os.path.join(tmp_dir, "land"), files_per_batch=1), loans, bad, ckpt)
+    good = read_batches(spark, loans).collect()
+    assert [(str(r.int_rate), r.term) for r in good] == [("6.500000000", "36 months")]
+    rejected = sorted((r.path.split("land/")[1], r.reason, r.record.split(",")[0]) for r in read_batches(spark, bad).collect())
+    assert rejected == [("dt=1/a.csv", "int_rate", "2"), ("dt=2/sub/b.csv", "field_count", "3")]
