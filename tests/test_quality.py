@@ -50,3 +50,38 @@ def test_top_titles_normalise(spark):
     assert got == [(1, "nurse", 3), (2, "café owner", 2)] or got == [(1, "nurse", 3), (2, "strasse", 2)]
     full = {r.title: r.rows for r in quality.top_titles(df, k=20).collect()}
     assert full == {"nurse": 3, "café owner": 2, "strasse": 2}
+
+
+def test_population_stability(spark):
+    import random
+    rng = random.Random(3)
+    base = spark.createDataFrame([(rng.gauss(0, 1), float(i % 2)) for i in range(4000)], "x double, flag double")
+    same = spark.createDataFrame([(rng.gauss(0, 1), float(i % 2)) for i in range(4000)], "x double, flag double")
+    moved = spark.createDataFrame([(rng.gauss(1.5, 1), None) for i in range(4000)], "x double, flag double")
+    stable = {r.feature: r.psi for r in quality.population_stability(base, same, ["x", "flag"]).collect()}
+    drift = {r.feature: r.psi for r in quality.population_stability(base, moved, ["x", "flag"]).collect()}
+    assert stable["x"] < 0.05 and stable["flag"] < 0.01
+    assert drift["x"] > 0.5 and drift["flag"] > 1.0
+
+
+def test_schema_comparison(spark):
+    from ratecraft.operators.prepare import schema_comparison
+    left = spark.createDataFrame([], "a string, b decimal(38,9), c int")
+    right = spark.createDataFrame([], "a string, B decimal(38,9)")
+    got = [tuple(r) for r in schema_comparison(left, right).collect()]
+    assert got == [(1, "a", "string", "a", "string", True, True),
+                   (2, "b", "decimal(38,9)", "B", "decimal(38,9)", False, True),
+                   (3, "c", "int", None, None, False, False)]
+
+
+def test_surrogate_keys_are_fresh_v4_uuids(spark):
+    import re
+    from edge import edge_loans
+
+    from ratecraft.operators.prepare import surrogate_key
+    loans = edge_loans(spark)
+    keyed = surrogate_key(loans).collect()
+    ids = [r.member_id for r in keyed]
+    assert len(set(ids)) == len(ids) == loans.count()
+    assert all(re.fullmatch(r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}", i) for i in ids)
+    assert sorted(tuple(r)[1:] for r in keyed) == sorted(tuple(r)[1:] for r in loans.collect())
