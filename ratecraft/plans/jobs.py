@@ -389,7 +389,7 @@ INCOME_QUANTILES = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
 def income_quantiles_approx_job(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quantiles of annual income."""
-    values = loan_foundation(spark, folder).select(safe_numeric("annual_inc", "double").alias("v"))
+    values = loan_foundation(spark, folder).select(safe_numeric("annual_inc").cast("double").alias("v"))
     return mon.quantile_rows(values, "v", INCOME_QUANTILES, "annual_inc")
 
 
