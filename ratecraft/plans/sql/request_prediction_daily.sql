@@ -50,5 +50,5 @@ scored AS (
   FROM req_values r LEFT JOIN preds p USING (rid)
 ),
 firsts AS (SELECT request_id, arg_min(rid, received_at) AS rid FROM req GROUP BY request_id)
-SELECT s.client_id, CAST(s.sent_at AS DATE) AS sent_date, count(*) AS requests, avg(CAST(s.pred_int_rate AS DOUBLE)) AS mean_pred, min(s.pred_int_rate) AS min_pred, max(s.pred_int_rate) AS max_pred
+SELECT s.client_id, CAST(s.sent_at AT TIME ZONE 'UTC' AS DATE) AS sent_date, count(*) AS requests, avg(CAST(s.pred_int_rate AS DOUBLE)) AS mean_pred, min(s.pred_int_rate) AS min_pred, max(s.pred_int_rate) AS max_pred
 FROM scored s JOIN firsts f USING (rid) WHERE s.error IS NULL GROUP BY 1, 2
