@@ -136,3 +136,25 @@ def test_replayed_batches_add_nothing(spark, tmp_dir):
     drop_last_commit(ck2)
     stream_dedup_score(stream_of(spark, src), model, out2, ck2)
     assert read_dedup_output(spark, out2).count() == first_copies(df).count()
+
+
+def test_window_state_stays_bounded(spark, tmp_dir):
+    ok = json.dumps(dict.fromkeys(FEATURES, 1))
+    # Made-up traffic: two clients, one request an hour for five days, one day per file.
+    days = []
+    for d in range(5):
+        rows = []
+        for h in range(24):
+            for c in ("a", "b"):
+                sent = T0 + dt.timedelta(days=d, hours=h, minutes=5)
+                rows.append((f"{c}{d}-{h}", c, sent, sent + dt.timedelta(seconds=1), ok))
+        days.append(rows)
+    src = os.path.join(tmp_dir, "src")
+    for d, rows in enumerate(days):
+        spark.createDataFrame(rows, REQUEST_SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"day={d}"))
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    q = stream_volume_windows(request_stream(spark, src + "/*", files_per_batch=1), out, ckpt)
+    windows = read_volume_windows(spark, out).collect()
+    assert len(windows) == 5 * 24 * 2 and all(r.requests == 1 for r in windows)
+    held = sum(op["numRowsTotal"] for op in q.lastProgress["stateOperators"])
+    assert held < 0.5 * 5 * 24 * 2 * 2  # windows and ids older than the watermark were dropped
