@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from ratecraft.functions.time import utc_date
 from ratecraft.operators.requests import first_copies, score_requests
 from ratecraft.operators.scoring import TreeEnsemble
+from ratecraft.workspace import path_exists
 
 REQUEST_SCHEMA = T.StructType([
     T.StructField("request_id", T.StringType()),
@@ -79,15 +80,12 @@ def stream_dedup_score(stream: DataFrame, model: TreeEnsemble, output: str, chec
             lo = scored.agg(F.min("received_date")).first()[0]
             if lo is None:
                 return
-            try:
-                seen = (spark.read.parquet(output)
+            fresh = scored
+            if path_exists(spark, output):
+                seen = (spark.read.schema(scored.schema).parquet(output)
                         .where(F.col("received_date") >= F.date_sub(F.lit(lo), horizon_days))
                         .select("request_id"))
                 fresh = scored.join(seen, "request_id", "left_anti")
-            except Exception as exc:  # no output written yet
-                if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                    raise
-                fresh = scored
             fresh.write.mode("append").partitionBy("received_date").parquet(output)
         finally:
             scored.unpersist()
