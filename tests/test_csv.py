@@ -151,3 +151,13 @@ def test_stream_ingest_sets_bad_records_aside(spark, landing, tmp_dir):
     assert [(str(r.int_rate), r.term) for r in good] == [("6.500000000", "36 months")]
     rejected = sorted((r.path.split("land/")[1], r.reason, r.record.split(",")[0]) for r in read_batches(spark, bad).collect())
     assert rejected == [("dt=1/a.csv", "int_rate", "2"), ("dt=2/sub/b.csv", "field_count", "3")]
+
+
+def test_raw_load_appends_and_counts(spark, landing):
+    from ratecraft.plans.ingest import raw_load
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("id", "name", "rate")])
+    t = f"{run_database(spark, 'test_raw')}.raw"
+    folder = os.path.join(landing, "in/dt=1")
+    assert raw_load(spark, [folder, folder], t, schema) == [5, 10]
+    rows = [tuple(r) for r in spark.table(t).collect()]
+    assert sorted(rows, key=str) == sorted(brute_force(landing, "in/dt=1") * 2, key=str)
