@@ -85,3 +85,22 @@ def test_surrogate_keys_are_fresh_v4_uuids(spark):
     assert len(set(ids)) == len(ids) == loans.count()
     assert all(re.fullmatch(r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}", i) for i in ids)
     assert sorted(tuple(r)[1:] for r in keyed) == sorted(tuple(r)[1:] for r in loans.collect())
+
+
+def test_hashed_keys_are_reproducible(spark):
+    import hashlib
+
+    from ratecraft.operators.prepare import hashed_key
+    df = spark.createDataFrame([(" 101 ",), ("101",), ("\t7",), (None,)], "id string")
+    got = [r.member_id for r in hashed_key(df).collect()]
+    h = lambda s: hashlib.md5(s.encode()).hexdigest()
+    assert got == [h("101"), h("101"), h("7"), None]
+    again = {(r.id, r.member_id) for r in hashed_key(df.repartition(3)).collect()}
+    assert again == set(zip([" 101 ", "101", "\t7", None], got))
+
+
+def test_histogram_bins(spark):
+    from ratecraft.operators.monitoring import prediction_histogram
+    df = spark.createDataFrame([(10.0,), (9.984375,), (9.5,), (0.25,), (10.49,)], "pred_int_rate float")
+    got = sorted((r.bin_start, r.predictions) for r in prediction_histogram(df).collect())
+    assert got == [(0.0, 1), (9.5, 2), (10.0, 2)]
