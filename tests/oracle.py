@@ -49,12 +49,33 @@ def normalize(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+def _coarse(v):
+    if isinstance(v, tuple) and v and v[0] == "f":
+        return ("f", float(f"{v[1]:.5g}"))
+    return v
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, tuple) and isinstance(y, tuple) and x and y and x[0] == y[0] == "f":
+        return math.isclose(x[1], y[1], rel_tol=1e-9, abs_tol=1e-12)
+    return x == y
+
+
+def _tolerant_equal(a: Counter, b: Counter) -> bool:
+    """Equal as multisets when doubles may differ in their last digits
+    (sums taken in another order)."""
+    left = sorted(a.elements(), key=lambda r: repr(tuple(_coarse(v) for v in r)))
+    right = sorted(b.elements(), key=lambda r: repr(tuple(_coarse(v) for v in r)))
+    return len(left) == len(right) and all(
+        len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)) for x, y in zip(left, right))
+
+
 def compare(spark_rows, spark_names, sql_rows, sql_names) -> str | None:
     """None when equal as multisets, else a short description of the difference."""
     if [n.lower() for n in spark_names] != [n.lower() for n in sql_names]:
         return f"columns differ: {spark_names} vs {sql_names}"
     a, b = normalize(spark_rows), normalize(sql_rows)
-    if a == b:
+    if a == b or _tolerant_equal(a, b):
         return None
     only_a = list((a - b).elements())[:3]
     only_b = list((b - a).elements())[:3]
