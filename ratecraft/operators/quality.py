@@ -119,7 +119,7 @@ def top_titles(df: DataFrame, column: str = "emp_title", k: int = 20) -> DataFra
     Counting is a hash aggregate; the top-k is Spark's take-ordered operator,
     which keeps only k rows per partition."""
     from ratecraft.shipping import ship_package
-    ship_package(df.sparkSession)
+    ship_package()
     norm = normalize_title(F.col(column)).alias("title")
     counts = (df.select(norm).where(F.col("title").isNotNull())
               .groupBy("title").agg(F.count(F.lit(1)).alias("rows")))

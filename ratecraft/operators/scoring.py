@@ -198,7 +198,7 @@ def score(df: DataFrame, model: TreeEnsemble, output: str = "pred_int_rate",
 
     All input columns are kept unchanged; the feature columns are looked up by
     the model's feature names."""
-    ship_package(df.sparkSession)
+    ship_package()
     tmp = [_TMP + f for f in model.features]
     staged = _with_double_features(df, model.features)
     keep = [f.name for f in df.schema.fields]
@@ -224,7 +224,7 @@ def leaf_contributions(df: DataFrame, model: TreeEnsemble,
     """One row per input row and tree: ``key`` columns, ``tree_id``, the
     ``leaf_node`` reached and its ``leaf`` value.  ``base_score`` plus the sum
     of ``leaf`` over a row's trees is its prediction."""
-    ship_package(df.sparkSession)
+    ship_package()
     key = list(key)
     tmp = [_TMP + f for f in model.features]
     needed = key + [f for f in model.features if f not in key]

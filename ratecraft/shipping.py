@@ -1,46 +1,18 @@
-"""Make this package importable in the session's Python workers.
+"""Make this package's functions usable in the session's Python workers.
 
-Operators that run Python on executors (the tree scorer, the title
-normaliser) pickle functions that live in this package, so every executor
-needs it on its path.  ``ship_package`` zips the package once per Spark
-application into the shared scratch folder and registers the archive with
-``SparkContext.addPyFile``, which Spark then copies to each executor.
+Operators that run Python on executors pass functions that live in this
+package.  ``ship_package`` has those functions travel inside the tasks
+themselves, so executors need neither an installed copy nor an archive, on
+any storage.
 """
 
 from __future__ import annotations
 
-import os
-import zipfile
+import sys
 
-from pyspark.sql import SparkSession
+from pyspark import cloudpickle
 
-from ratecraft.workspace import run_id, scratch_root
 
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Register the package archive with the session (once per application)."""
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    root = scratch_root(spark)
-    local_root = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in local_root:
-        # Non-local storage: rely on the deployment (--py-files) to ship the code.
-        _SHIPPED.add(app)
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    os.makedirs(local_root, exist_ok=True)
-    archive = os.path.join(local_root, f"ratecraft-{run_id()}.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _, files in os.walk(pkg_dir):
-            if "__pycache__" in base:
-                continue
-            for f in files:
-                if f.endswith((".py", ".sql")):
-                    full = os.path.join(base, f)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)
+def ship_package() -> None:
+    """Send functions of this package to executors by value."""
+    cloudpickle.register_pickle_by_value(sys.modules["ratecraft"])

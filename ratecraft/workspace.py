@@ -3,7 +3,7 @@
 Everything goes under the shared folder named by the session's
 ``spark.checkpoint.dir``, which on a cluster points at storage every executor
 can reach.  When the setting is missing (a bare local session) a folder under
-the session's warehouse directory is used and recorded as the checkpoint
+the session's warehouse directory becomes the checkpoint
 directory, so ``DataFrame.checkpoint()`` works too.
 """
 
@@ -11,18 +11,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared scratch folder of this session (``spark.checkpoint.dir``)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_ratecraft_scratch"
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ratecraft_scratch"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -49,6 +45,16 @@ def run_database(spark: SparkSession, name: str) -> str:
     return db
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the scratch root and read it back.
+
+    Later steps start from the files, so a lost executor costs no more than
+    the tasks it was running, and nothing is computed twice."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Spark can reach."""
     jvm = spark.sparkContext._jvm
