@@ -26,7 +26,7 @@ from ratecraft.llm.words import Words, covered, find_words, mix, slices, spaces_
 from ratecraft.shipping import ship_package
 
 #: Text bytes whose windows one block of the index holds.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 4 << 20
 PHRASE = 8
 
 RUN = np.dtype([("phrase", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("tag", "<u2"), ("size", "u1")])
