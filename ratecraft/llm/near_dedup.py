@@ -114,7 +114,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _bands(sets: DataFrame) -> DataFrame:
-    """band (a 64-bit key) and id: one row for each band of each set."""
+    """band (a 64-bit key), number and id: one row for each band of each set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,9 +124,10 @@ def _bands(sets: DataFrame) -> DataFrame:
                 for i in range(ROWS):
                     key = mix(key * np.uint64(1 << 16) + registers[:, :, i] + np.uint64(1))
                 ids = np.repeat(batch.column("id").to_numpy(), BANDS)
-                yield pa.RecordBatch.from_arrays([pa.array(key.ravel().view(np.int64)), pa.array(ids)], ["band", "id"])
+                yield pa.RecordBatch.from_arrays([pa.array(key.ravel().view(np.int64)), pa.array(np.tile(np.arange(BANDS, dtype=np.int32), batch.num_rows)),
+                                                  pa.array(ids)], ["band", "number", "id"])
 
-    return sets.select("id", "registers").mapInArrow(run, "band long, id long")
+    return sets.select("id", "registers").mapInArrow(run, "band long, number int, id long")
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -183,7 +184,7 @@ def _rest_pairs(bands: DataFrame, roots: DataFrame, sets: DataFrame, least: floa
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = open_bands.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     dealt = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cell = dealt.select(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "id", "root",
+    cell = dealt.select(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "number", "id", "root",
                         F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"))
     rows = cell.join(sets.select("id", "registers"), "id").repartition("cell").sortWithinPartitions("cell", "side", "id")
 
@@ -199,12 +200,15 @@ def _rest_pairs(bands: DataFrame, roots: DataFrame, sets: DataFrame, least: floa
         if rest is not None and rest.num_rows:
             yield from _near_in_cells(rest, least)
 
-    return rows.select("cell", "side", "id", "root", "registers").mapInArrow(compare, "a long, b long").distinct()
+    return rows.select("cell", "number", "side", "id", "root", "registers").mapInArrow(compare, "a long, b long")
 
 
 def _near_in_cells(table: pa.Table, least: float) -> Iterator[pa.RecordBatch]:
-    """Compare each row with the rows after it in its cell, all rows at the same distance at once."""
-    cell, side, ids, root = (table.column(c).to_numpy() for c in ("cell", "side", "id", "root"))
+    """Compare each row with the rows after it in its cell, all rows at the same distance at once.
+
+    A pair may share many bands; the first one reports it.  No pair of different
+    components shares a band that was left out, so none is lost."""
+    cell, number, side, ids, root = (table.column(c).to_numpy() for c in ("cell", "number", "side", "id", "root"))
     registers = _matrix(table.column("registers"))
     at, distance = np.arange(len(cell) - 1), 1
     while len(at):
@@ -213,6 +217,8 @@ def _near_in_cells(table: pa.Table, least: float) -> Iterator[pa.RecordBatch]:
         open_pairs = at[(root[at] != root[at + distance]) & ((side[at] == 0) | (side[at] != side[at + distance]))]
         for part in np.array_split(open_pairs, len(open_pairs) // 20_000 + 1):
             near = part[estimate(registers[part], registers[part + distance]) >= least]
+            agree = (registers[near] == registers[near + distance])[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS).all(axis=2)
+            near = near[agree.argmax(axis=1) == number[near]]
             if len(near):
                 pair = np.sort(np.stack([ids[near], ids[near + distance]]), axis=0)
                 yield pa.RecordBatch.from_arrays([pa.array(pair[1]), pa.array(pair[0])], ["a", "b"])
