@@ -2,7 +2,7 @@
 
 Each turn is a list of parts: text, or a reference to an image, audio clip or
 document.  The parts are visited in order and flattened to text, where an
-attachment becomes a numbered placeholder; its reference and the number of
+attachment becomes a placeholder; its reference and the number of
 tokens it will expand to are recorded beside the text.
 
     <|turn|>role<|text|>content<|end|>
@@ -53,7 +53,7 @@ def _visit(parts: Column) -> Column:
         tokens = F.ceil(F.coalesce(part["units"], F.lit(1.0)) * F.coalesce(F.try_element_at(per_unit, part["type"]), F.lit(0)))
         attachment = F.struct(part["type"].alias("type"), part["ref"].alias("ref"), tokens.cast("bigint").alias("tokens"))
         is_text = F.coalesce(part["type"], F.lit("text")) == "text"
-        holder = F.concat(F.lit("<|"), escape(part["type"]), F.lit("|>"))
+        holder = F.concat(F.lit("<|part "), escape(part["type"]), F.lit("|>"))
         return F.struct(F.concat(done["text"], F.when(is_text, escape(F.coalesce(part["text"], F.lit("")))).otherwise(holder)).alias("text"),
                         F.when(is_text, done["attachments"]).otherwise(F.concat(done["attachments"], F.array(attachment))).alias("attachments"))
 
