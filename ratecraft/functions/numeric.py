@@ -17,8 +17,9 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Integer literal (used for 64-bit inference).
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
-# Intermediate type of the ratio: nine decimals, room for values below 10^12.
-_STEP = "decimal(21,9)"
+# Intermediate type of the ratio: nine decimals, room for values below 10^20.
+# Spark rounds the quotient of two such decimals straight to nine places.
+_STEP = "decimal(29,9)"
 
 
 def _col(c: Column | str) -> Column:
@@ -74,14 +75,15 @@ def debt_income_ratio(
     months on 20000 gives 0.17, not 0.18), hence the explicit casts.
 
     With ``safe=False`` a zero divisor (term 0, or income -0.001) fails the
-    query; with ``safe=True`` it gives NULL.  Zero income is not an error."""
-    loan = _col(loan_amnt).cast(_STEP)
-    months = _col(term).cast(_STEP)
-    income = _col(annual_inc).cast(_STEP)
+    query; with ``safe=True`` it gives NULL.  Zero income is not an error.  An
+    amount or step of 10^20 or more is out of range and gives NULL."""
+    loan = _col(loan_amnt).try_cast(_STEP)
+    months = _col(term).try_cast(_STEP)
+    income = _col(annual_inc).try_cast(_STEP)
     years = (months / F.lit(12).cast(_STEP)).cast(_STEP)
-    per_year = _divide(loan, years, safe, "debt_income_ratio (term)").cast(_STEP)
-    denom = (income + F.lit("0.001").cast(_STEP)).cast(_STEP)
-    q = _divide(per_year, denom, safe, "debt_income_ratio (income)").cast(NUMERIC)
+    per_year = _divide(loan, years, safe, "debt_income_ratio (term)").try_cast(_STEP)
+    denom = (income + F.lit("0.001").cast(_STEP)).try_cast(_STEP)
+    q = _divide(per_year, denom, safe, "debt_income_ratio (income)").try_cast(NUMERIC)
     return F.round(q, 2).cast(NUMERIC)
 
 

@@ -3,8 +3,8 @@
 Reports that only concern repeated or shared keys first find those keys from
 the key column alone (a pruned scan and a small shuffle), then keep the
 table's rows for those keys with a semi-join.  The key set is stored in the
-shared checkpoint folder so it is computed once; it is broadcast only when
-its counted size is below a bound, otherwise the semi-join shuffles.
+shared scratch folder, so it is computed once and Spark plans the join by its
+real size.
 """
 
 from __future__ import annotations
@@ -12,38 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.workspace import scratch_root
+from ratecraft.workspace import stored
 
-# Largest key set (rows) that is broadcast to every executor.
-BROADCAST_KEYS = 2_000_000
 
-
-def stored_keys(keys: DataFrame) -> tuple[DataFrame, int]:
-    """Store a key set in the checkpoint folder; return it with its row count."""
-    scratch_root(keys.sparkSession)
-    stored = keys.checkpoint()
-    return stored, stored.count()
-
-
-def rows_with_keys(df: DataFrame, keys: DataFrame, key: str, n_keys: int,
-                   broadcast_limit: int = BROADCAST_KEYS) -> DataFrame:
+def rows_with_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is in ``keys`` (NULL matches NULL)."""
     k = keys.select(F.col(key).alias("__key"))
-    if n_keys <= broadcast_limit:
-        k = F.broadcast(k)
     return df.join(k, df[key].eqNullSafe(k["__key"]), "left_semi")
 
 
-def repeated_keys(df: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """Keys on two or more rows of ``df`` (non-NULL), stored, with their count."""
-    keys = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-            .where(F.col("__n") >= 2).select(key))
-    return stored_keys(keys)
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """Keys on two or more rows of ``df`` (non-NULL), stored."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    return stored(counts.where(F.col("__n") >= 2).select(key), "repeated-keys")
 
 
-def shared_keys(a: DataFrame, b: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """Keys present in both tables (NULL counts as a key), stored, with their count."""
+def shared_keys(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
+    """Keys present in both tables (NULL counts as a key), stored."""
     ka = a.select(key).distinct()
     kb = b.select(F.col(key).alias("__b")).distinct()
-    both = ka.join(kb, ka[key].eqNullSafe(kb["__b"]), "left_semi")
-    return stored_keys(both)
+    return stored(ka.join(kb, ka[key].eqNullSafe(kb["__b"]), "left_semi"), "shared-keys")

@@ -1,20 +1,20 @@
 """Inspecting and training tree-ensemble node tables.
 
-Validation walks every tree level by level with joins: the frontier of
-(tree, node) reached by walks of exactly k edges is joined to the edge list to
-get level k+1.  A tree whose frontier is still non-empty after more levels
-than it has nodes contains a cycle.
+Validation groups the nodes by tree and walks each tree from its root.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.loans import BASE_SCORE, FEATURES, MODEL_NODE_SCHEMA
+from ratecraft.shipping import ship_package
 
 
 def split_counts(nodes: DataFrame) -> DataFrame:
@@ -24,85 +24,44 @@ def split_counts(nodes: DataFrame) -> DataFrame:
                                          F.count_distinct("tree_id").alias("trees"))
 
 
-def _edges(nodes: DataFrame) -> DataFrame:
-    yes = nodes.select("tree_id", F.col("node_id").alias("parent"), F.col("yes_id").alias("child"))
-    no = nodes.select("tree_id", F.col("node_id").alias("parent"), F.col("no_id").alias("child"))
-    return yes.union(no).where(F.col("child").isNotNull())
-
-
-def validate_trees(nodes: DataFrame, checkpoint_every: int = 8) -> DataFrame:
+def _validate_tree(tree: pd.DataFrame) -> pd.DataFrame:
+    """Walk one tree from node 0, level by level."""
+    children: dict[int, set[int]] = defaultdict(set)
+    parents: dict[int, set[int]] = defaultdict(set)
+    leaves, sound = set(), True
+    for node in tree.astype(object).where(tree.notna(), None).itertuples():
+        is_leaf = node.leaf is not None
+        if is_leaf:
+            leaves.add(node.node_id)
+            sound &= node.yes_id is None and node.no_id is None and node.missing_id is None
+        else:
+            sound &= (node.feature is not None and node.threshold is not None and node.yes_id is not None
+                      and node.no_id is not None and node.missing_id in (node.yes_id, node.no_id))
+        for child in {node.yes_id, node.no_id} - {None}:
+            children[node.node_id].add(child)
+            parents[child].add(node.node_id)
+    ids = set(tree.node_id.dropna())
+    reached, level, depth, longest = set(), ids & {0}, 0, None
+    while level and depth <= len(tree):
+        reached |= level
+        longest = depth if level & leaves else longest
+        level = {child for node in level for child in children[node]}
+        depth += 1
+    cyclic = bool(level)  # still walking after more levels than the tree has nodes
+    valid = (sound and not cyclic and 0 in ids and set(parents) <= ids and len(reached & ids) == len(tree)
+             and all(len(parents[node]) == 1 for node in ids - {0}))
+    return pd.DataFrame({"tree_id": tree.tree_id.iloc[:1], "nodes": len(tree), "leaves": int(tree.leaf.notna().sum()),
+                         "depth": pd.array([None if cyclic else longest], dtype="Int32"), "reachable": len(reached & ids), "valid": bool(valid)})
+
+
+def validate_trees(nodes: DataFrame) -> DataFrame:
     """Per tree: nodes, leaves, depth (longest root-to-leaf path; NULL with a
-    cycle), nodes reachable from node 0, and whether it is a well-formed tree."""
-    from ratecraft.workspace import scratch_root
-    scratch_root(nodes.sparkSession)
-    nodes = nodes.select("tree_id", "node_id", "feature", "threshold", "yes_id", "no_id",
-                         "missing_id", "leaf")
-    edges = _edges(nodes).persist()
-    sizes = nodes.groupBy("tree_id").agg(F.count(F.lit(1)).alias("nodes"),
-                                         F.count("leaf").alias("leaves"))
-    leaf_ids = nodes.where(F.col("leaf").isNotNull()).select("tree_id", "node_id")
-
-    frontier = (nodes.where(F.col("node_id") == 0).select("tree_id", "node_id").distinct()
-                .join(sizes.select("tree_id", "nodes"), "tree_id"))
-    level = 0
-    seen = frontier.select("tree_id", "node_id", F.lit(0).alias("level"))
-    limit = sizes.agg(F.max("nodes")).first()[0] or 0
-    while level <= limit and not frontier.isEmpty():
-        nxt = (frontier.join(edges, (frontier["tree_id"] == edges["tree_id"])
-                             & (frontier["node_id"] == edges["parent"]))
-               .select(frontier["tree_id"], F.col("child").alias("node_id"), frontier["nodes"])
-               .distinct())
-        level += 1
-        # A tree still walking after more levels than it has nodes has a cycle.
-        frontier = nxt.where(F.lit(level) <= F.col("nodes"))
-        seen = seen.union(nxt.select("tree_id", "node_id", F.lit(level).alias("level")))
-        if level % checkpoint_every == 0:
-            frontier = frontier.checkpoint()
-            seen = seen.checkpoint()
-    cyclic = (seen.join(sizes, "tree_id").where(F.col("level") > F.col("nodes"))
-              .select("tree_id").distinct().withColumn("cyclic", F.lit(True)))
-    reach = seen.join(nodes.select("tree_id", "node_id"), ["tree_id", "node_id"], "left_semi")
-    reachable = reach.groupBy("tree_id").agg(F.count_distinct("node_id").alias("reachable"))
-    depth = (seen.join(leaf_ids, ["tree_id", "node_id"], "left_semi")
-             .groupBy("tree_id").agg(F.max("level").alias("depth")))
-
-    node_keys = nodes.select("tree_id", F.col("node_id").alias("child"))
-    dangling = (edges.join(node_keys, ["tree_id", "child"], "left_anti")
-                .groupBy("tree_id").agg(F.count(F.lit(1)).alias("dangling")))
-    parents = (edges.groupBy("tree_id", "child").agg(F.count_distinct("parent").alias("n_parents")))
-    bad_parents = (nodes.where(F.col("node_id") != 0).select("tree_id", F.col("node_id").alias("child"))
-                   .join(parents, ["tree_id", "child"], "left")
-                   .where(F.coalesce(F.col("n_parents"), F.lit(0)) != 1)
-                   .groupBy("tree_id").agg(F.count(F.lit(1)).alias("bad_parents")))
-    is_split = F.col("leaf").isNull()
-    split_ok = (F.col("feature").isNotNull() & F.col("threshold").isNotNull()
-                & F.col("yes_id").isNotNull() & F.col("no_id").isNotNull()
-                & ((F.col("missing_id") == F.col("yes_id")) | (F.col("missing_id") == F.col("no_id"))))
-    leaf_ok = F.col("yes_id").isNull() & F.col("no_id").isNull() & F.col("missing_id").isNull()
-    shape = (nodes.groupBy("tree_id")
-             .agg(F.count_if(~F.when(is_split, split_ok).otherwise(leaf_ok)).alias("bad_nodes"),
-                  F.count_if(F.col("node_id") == 0).alias("roots")))
-
-    out = (sizes.join(reachable, "tree_id", "left").join(depth, "tree_id", "left")
-           .join(cyclic, "tree_id", "left").join(dangling, "tree_id", "left")
-           .join(bad_parents, "tree_id", "left").join(shape, "tree_id", "left"))
-    reach_n = F.coalesce(F.col("reachable"), F.lit(0))
-    valid = ((F.col("roots") >= 1) & (F.coalesce(F.col("dangling"), F.lit(0)) == 0)
-             & (F.coalesce(F.col("bad_parents"), F.lit(0)) == 0) & (reach_n == F.col("nodes"))
-             & (F.col("bad_nodes") == 0) & F.col("cyclic").isNull())
-    result = out.select(
-        F.col("tree_id").cast("int"),
-        F.col("nodes").cast("bigint"),
-        F.col("leaves").cast("bigint"),
-        F.when(F.col("cyclic").isNull(), F.col("depth")).cast("int").alias("depth"),
-        reach_n.cast("bigint").alias("reachable"),
-        valid.alias("valid"),
-    )
-    # The report is small (one row per tree): store it so the cached edge
-    # list can be released.
-    result = result.checkpoint()
-    edges.unpersist()
-    return result
+    cycle), nodes reachable from node 0, and whether it is a well-formed tree.
+
+    A tree is small, so each is checked whole, in one pass over the table."""
+    ship_package()
+    return nodes.select(*MODEL_NODE_SCHEMA.fieldNames()).groupBy("tree_id").applyInPandas(
+        _validate_tree, "tree_id int, nodes bigint, leaves bigint, depth int, reachable bigint, valid boolean")
 
 
 # Stand-in for a missing input during training: below every real value, so

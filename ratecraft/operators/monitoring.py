@@ -94,8 +94,8 @@ def prediction_actual_pairs(predictions: DataFrame, actuals: DataFrame) -> DataF
 def _key_stats(df: DataFrame, key: str, value: str, prefix: str, by=()) -> DataFrame:
     v = F.col(value).cast("double")
     return (df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__k"), *by)
-            .agg(F.count(v).alias(f"{prefix}_n"), F.sum(v).alias(f"{prefix}_s"),
-                 F.sum(v * v).alias(f"{prefix}_q")))
+            .agg(F.count(v).alias(f"{prefix}_n"), F.avg(v).alias(f"{prefix}_mean"),
+                 F.var_pop(v).alias(f"{prefix}_var")))
 
 
 def pair_error_sums(predictions: DataFrame, actuals: DataFrame, by=()) -> DataFrame:
@@ -103,18 +103,16 @@ def pair_error_sums(predictions: DataFrame, actuals: DataFrame, by=()) -> DataFr
     with both values present and their sum of squared errors, without
     building the pairs.
 
-    Each side is reduced to count, sum and sum of squares per key, so a key
+    Each side is reduced to count, mean and variance per key, so a key
     repeated on both sides costs one row per side instead of the product of
-    its counts.  With n, s, q for predictions (p) and actuals (a), the pairs'
-    squared errors sum to ``p_n*a_q - 2*a_s*p_s + a_n*p_q``; a key with one
-    value per side uses ``(a - p)^2`` directly."""
+    its counts.  The pairs' mean squared error is the squared difference of the
+    two means plus both variances, which keeps its digits for large values."""
     p = _key_stats(predictions, "uuid", "pred_int_rate", "p")
     a = _key_stats(actuals, "member_id", "int_rate", "a", by)
     j = p.join(a, "__k")
-    pn, ps, pq = F.col("p_n"), F.coalesce(F.col("p_s"), F.lit(0.0)), F.coalesce(F.col("p_q"), F.lit(0.0))
-    an, as_, aq = F.col("a_n"), F.coalesce(F.col("a_s"), F.lit(0.0)), F.coalesce(F.col("a_q"), F.lit(0.0))
-    single = (pn == 1) & (an == 1)
-    sse = F.when(single, F.pow(as_ - ps, 2)).otherwise(pn * aq - F.lit(2.0) * as_ * ps + an * pq)
+    pn, an = F.col("p_n"), F.col("a_n")
+    mean_error = F.pow(F.col("a_mean") - F.col("p_mean"), 2) + F.col("a_var") + F.col("p_var")
+    sse = F.when(pn * an > 0, pn * an * mean_error).otherwise(F.lit(0.0))
     return j.select("__k", *by, (pn * an).alias("pairs"), sse.alias("sse"))
 
 

@@ -32,14 +32,15 @@ def column_profile(df: DataFrame) -> DataFrame:
     per_value = (long.groupBy("position", "column_name", "value")
                  .agg(F.count(F.lit(1)).alias("n"), F.first("is_text").alias("is_text")))
     blank = F.col("is_text") & F.col("value").rlike(r"^\s*$")
-    return (per_value.groupBy("column_name", "position")
-            .agg(F.sum("n").alias("rows"),
+    found = (per_value.groupBy("position")
+             .agg(F.sum("n").alias("rows"),
                  F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
                  F.sum(F.when(blank, F.col("n")).otherwise(0)).alias("blanks"),
-                 F.count("value").alias("distinct_values"))
-            .select("column_name", F.col("position").cast("int"), F.col("rows").cast("bigint"),
-                    F.col("nulls").cast("bigint"), F.col("blanks").cast("bigint"),
-                    F.col("distinct_values").cast("bigint")))
+                 F.count("value").alias("distinct_values")))
+    # An empty table has no pairs; its columns still get a row of zeros.
+    names = df.sparkSession.createDataFrame(list(enumerate(cols, 1)), "position int, column_name string")
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows", "nulls", "blanks", "distinct_values")]
+    return names.join(found, "position", "left").select("column_name", "position", *counts)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -71,9 +72,9 @@ def source_overlap(a: DataFrame, b: DataFrame, key: str = "member_id") -> DataFr
     Equal rows share their key, so only keys present in both tables are
     looked at: those keys are found from the key column first, and only
     their rows are grouped on every column."""
-    shared, n = shared_keys(a, b, key)
-    a = rows_with_keys(a, shared, key, n)
-    b = rows_with_keys(b.toDF(*a.columns), shared, key, n)
+    shared = shared_keys(a, b, key)
+    a = rows_with_keys(a, shared, key)
+    b = rows_with_keys(b.toDF(*a.columns), shared, key)
     counts = _side_counts(a, b, "rows_a", "rows_b")
     return (counts.where((F.col("rows_a") > 0) & (F.col("rows_b") > 0))
             .select(key, F.col("rows_a").cast("bigint"), F.col("rows_b").cast("bigint")))
@@ -85,8 +86,8 @@ def duplicate_keys(df: DataFrame, key: str = "member_id") -> DataFrame:
     Repeated keys are found from the key column alone; only their rows are
     then grouped on every column and per key.  Every aggregate pre-aggregates
     per executor, so a hot key does not overload one task."""
-    repeated, n = repeated_keys(df, key)
-    per_row = _row_counts(rows_with_keys(df, repeated, key, n), "__n")
+    repeated = repeated_keys(df, key)
+    per_row = _row_counts(rows_with_keys(df, repeated, key), "__n")
     return (per_row.where(F.col(key).isNotNull())
             .groupBy(key)
             .agg(F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
@@ -116,13 +117,15 @@ def top_titles(df: DataFrame, column: str = "emp_title", k: int = 20) -> DataFra
     """The ``k`` most frequent normalised titles (NFC, case-folded, spacing
     collapsed), ties broken by title in code-point order.
 
-    Counting is a hash aggregate; the top-k is Spark's take-ordered operator,
-    which keeps only k rows per partition."""
+    Raw titles are counted first, so Python normalises each distinct one once.
+    The top-k is Spark's take-ordered operator, which keeps only k rows per
+    partition."""
     from ratecraft.shipping import ship_package
     ship_package()
     norm = normalize_title(F.col(column)).alias("title")
-    counts = (df.select(norm).where(F.col("title").isNotNull())
-              .groupBy("title").agg(F.count(F.lit(1)).alias("rows")))
+    raw = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    counts = (raw.select(norm, "n").where(F.col("title").isNotNull())
+              .groupBy("title").agg(F.sum("n").alias("rows")))
     top = counts.orderBy(F.col("rows").desc(), F.col("title").asc()).limit(k)
     # Ranking the k kept rows needs one partition; k is small and fixed.
     w = Window.orderBy(F.col("rows").desc(), F.col("title").asc())

@@ -33,13 +33,13 @@ def first_copies(requests: DataFrame, id_col: str = "request_id",
                  order_col: str = "received_at") -> DataFrame:
     """Keep one row per request id: the copy with the earliest ``order_col``.
 
-    A ``min_by`` aggregate, so each executor pre-reduces its copies before the
-    shuffle and a request id with very many resends stays cheap."""
-    others = [c for c in requests.columns if c != id_col]
-    packed = F.struct(*[F.col(c) for c in others])
-    return (requests.groupBy(id_col)
-            .agg(F.min_by(packed, F.col(order_col)).alias("__first"))
-            .select(id_col, *[F.col("__first." + c).alias(c) for c in others]))
+    The earliest time per id comes from a hash aggregate over two narrow columns;
+    only rows that have it are then reduced to one, so resends drop out before
+    whole rows, bodies included, are grouped."""
+    earliest = requests.groupBy(id_col).agg(F.min(order_col).alias("__at")).withColumnRenamed(id_col, "__id")
+    first = requests.join(earliest, requests[id_col].eqNullSafe(earliest["__id"]) & requests[order_col].eqNullSafe(earliest["__at"]),
+                          "left_semi")
+    return first.dropDuplicates([id_col])
 
 
 def validation_report(scored: DataFrame) -> DataFrame:

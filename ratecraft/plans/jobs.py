@@ -49,7 +49,7 @@ from ratecraft.sinks.tables import (
 )
 from ratecraft.sources.requests import json_records
 from ratecraft.sources.tables import read_table
-from ratecraft.workspace import run_database, scratch_path, scratch_root
+from ratecraft.workspace import run_database, scratch_path, stored
 
 RUN_DATE = dt.date(2024, 1, 1)
 NEXT_DATE = dt.date(2024, 1, 2)
@@ -172,8 +172,8 @@ def feature_missing_rates_job(spark: SparkSession, folder: str) -> DataFrame:
 def feature_drift_psi_job(spark: SparkSession, folder: str) -> DataFrame:
     """Population stability index per numeric feature between the feature
     table of loans_a (an earlier date) and that of the foundation (later)."""
-    base = feature_table(loans_a(spark, folder))
-    current = feature_table(loan_foundation(spark, folder))
+    base = stored(feature_table(loans_a(spark, folder)), "base-features")
+    current = stored(feature_table(loan_foundation(spark, folder)), "current-features")
     return quality.population_stability(base, current, FEATURES)
 
 
@@ -246,11 +246,11 @@ def ensure_table_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_export_csv_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Export loans_b as one CSV file (replacing an older export) and read it back as text."""
+    """Export loans_b as CSV (replacing an older export) and read it back as text."""
     path = scratch_path(spark, "export_loans_b")
     df = loans_b(spark, folder)
-    write_csv(df.limit(0), path, single_file=True)  # an older export to replace
-    write_csv(df, path, single_file=True)
+    write_csv(df.limit(0), path)  # an older export to replace
+    write_csv(df, path)
     return read_csv_text(spark, path, columns=df.columns)
 
 
@@ -462,12 +462,12 @@ def mse_sample_estimate_job(spark: SparkSession, folder: str) -> DataFrame:
     """MSE estimated from a uniform random sample of about 10% of the pairs
     (at least 10,000)."""
     from ratecraft.operators.sampling import sample_at_least
-    pairs = _pairs(spark, folder).where(F.col("int_rate").isNotNull() & F.col("pred_int_rate").isNotNull())
-    # Stored once in the shared checkpoint folder: the sample size rule needs
-    # a count first, and the pairs must not be recomputed for each action.
-    scratch_root(spark)
-    pairs = pairs.checkpoint()
-    sample = sample_at_least(pairs, fraction=0.1, minimum=10_000, seed=20240101)
+    preds = stored(batch_score_job(spark, folder).select("uuid", "pred_int_rate"), "predictions")
+    acts = actuals_rows(loan_foundation(spark, folder))
+    # Per-key counts give the number of pairs, so only the sample of them is kept.
+    n = mon.mse_without_pairs(preds, acts).first().pairs
+    pairs = mon.prediction_actual_pairs(preds.where("pred_int_rate IS NOT NULL"), acts.where("int_rate IS NOT NULL"))
+    sample = sample_at_least(pairs, n, fraction=0.1, minimum=10_000, seed=20240101)
     return sample.agg(F.count(F.lit(1)).alias("sampled_pairs"), mon.mse(sample).alias("mse"))
 
 
@@ -522,12 +522,14 @@ def mse_history_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_csv_handoff_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the feature table as one CSV file and read it back with inferred types."""
+    """Export the feature table as one CSV file and read it back:
+    the key as text, the numeric features as doubles, the indicators inferred."""
     from ratecraft.sources.csv import read_csv_inferred
     path = scratch_path(spark, "features_csv")
     ft = feature_table(loan_foundation(spark, folder))
     write_csv(ft, path, single_file=True)
-    return read_csv_inferred(spark, path)
+    known = {"uuid": "string"} | {c: "double" for c in FEATURES if c not in INDICATORS}
+    return read_csv_inferred(spark, path, known=known)
 
 
 # ------------------------------------------------------------------ requests

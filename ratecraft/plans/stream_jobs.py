@@ -17,7 +17,8 @@ from ratecraft.workspace import scratch_path
 
 
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
-    return request_stream(spark, folder, name_pattern="score_requests.parquet")
+    # As a pattern, the path names a single file as well as a folder of files.
+    return request_stream(spark, f"{folder.rstrip('/')}/score_requests.parque[t]")
 
 
 def stream_score_job(spark: SparkSession, folder: str) -> DataFrame:

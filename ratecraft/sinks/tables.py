@@ -3,7 +3,7 @@
 Tables are catalog tables stored as Parquet.  Plain Parquet has no
 transactions, so "replace all at once" is done by writing the new rows to a
 staging table first and swapping only after that write has succeeded: a
-failed query never touches the old rows.  The swap itself (drop + rename) is
+failed query never touches the old rows.  The swap itself (two renames) is
 metadata work, not a data copy.
 """
 
@@ -57,8 +57,10 @@ def overwrite_table(df: DataFrame, name: str) -> None:
     """Replace the table's rows, names and types with ``df``, all or nothing.
 
     ``df`` is written to a staging table first (it may read ``name`` itself);
-    only when that succeeds is the old table dropped and the staging table
-    renamed into place.  Not atomic for concurrent readers of ``name``."""
+    only when that succeeds is the old table renamed aside, the staging table
+    renamed into place and the old one dropped.  If the staging table can't take
+    its place, the old one gets its name back.  Not atomic for concurrent
+    readers of ``name``."""
     spark = df.sparkSession
     db, table = _split(name)
     if db:
@@ -69,8 +71,21 @@ def overwrite_table(df: DataFrame, name: str) -> None:
     except Exception:
         _remove_failed_staging(spark, db, staging)
         raise
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(name)}")
+    old = staging.replace("__staging_", "__old_") if spark.catalog.tableExists(name) else None
+    if old:
+        _rename(spark, name, old)
+    try:
+        _rename(spark, staging, name)
+    except Exception:
+        if old:
+            _rename(spark, old, name)
+        raise
+    if old:
+        spark.sql(f"DROP TABLE {_quote(old)}")
+
+
+def _rename(spark: SparkSession, name: str, new: str) -> None:
+    spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(new)}")
 
 
 def _remove_failed_staging(spark: SparkSession, db: str | None, staging: str) -> None:

@@ -10,7 +10,7 @@ landing folders of many moderate files.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,11 +146,14 @@ def infer_types(text: DataFrame) -> DataFrame:
 
 
 def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str], recursive: bool = False,
-                      pattern: str | None = "*.csv") -> DataFrame:
+                      pattern: str | None = "*.csv", known: Mapping[str, str] | None = None) -> DataFrame:
     """Read CSV files as text, infer each column's type with ``infer_types``
-    and cast (numbers may carry surrounding spaces)."""
+    and cast (numbers may carry surrounding spaces).  Columns in ``known`` get
+    the type given there, whatever their values look like."""
     text = read_csv_text(spark, paths, recursive=recursive, pattern=pattern)
-    kinds = {r["column_name"]: r["inferred_type"] for r in infer_types(text).collect()}  # one row per column
+    known = dict(known or {})
+    open_columns = [c for c in text.columns if c not in known]
+    kinds = known | {r["column_name"]: r["inferred_type"] for r in infer_types(text.select(*(f"`{c}`" for c in open_columns))).collect()}
     out = []
     for c in text.columns:
         col = F.col(f"`{c}`")

@@ -1,10 +1,13 @@
 """Scoring requests: JSON text bodies to typed feature rows.
 
 Each body is parsed once into a VARIANT with ``try_parse_json`` (NULL for
-broken, cut-off or empty text).  The checks then run in order and the first
+broken, cut-off or empty text), as the first element of an array that a fixed
+second one closes: the parser ignores text after a complete value, so anything
+that follows the object has to show up there.  The checks then run in order and the first
 failure names the error:
 
-* ``not_object``  -- the body is not a JSON object (broken, empty, an array);
+* ``not_object``  -- the body is not one JSON object and nothing else (broken,
+  empty, an array, text after the object, a repeated key);
 * ``missing_key`` -- a feature name is not a key (names are case-sensitive);
 * ``not_number``  -- a feature value is neither a JSON number nor null
   (``"60"`` is text, not a number).
@@ -29,7 +32,7 @@ NOT_NUMBER = "not_number"
 
 def _path(name: str) -> str:
     escaped = name.replace("\\", "\\\\").replace("'", "\\'")
-    return f"$['{escaped}']"
+    return f"$[0]['{escaped}']"
 
 
 def _is_number_type(type_name: Column) -> Column:
@@ -40,10 +43,13 @@ def _is_number_type(type_name: Column) -> Column:
 def _parse(df: DataFrame, body: str, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Parse each body once and pull the 16 feature values out as small
     variants; every later check reads those, not the body."""
-    staged = df.select(*keep, F.try_parse_json(F.col(body)).alias("__v"))
+    closed = F.concat(F.lit("["), F.col(body), F.lit(',"end"]'))
+    staged = df.select(*keep, F.try_parse_json(closed).alias("__v"))
+    only = ((F.try_variant_get("__v", "$[1]", "string") == "end") & F.try_variant_get("__v", "$[2]", "variant").isNull()
+            & F.schema_of_variant(F.try_variant_get("__v", "$[0]", "variant")).startswith("OBJECT<"))
     return staged.select(
         *keep,
-        F.coalesce(F.schema_of_variant("__v").startswith("OBJECT<"), F.lit(False)).alias("__object"),
+        F.coalesce(only, F.lit(False)).alias("__object"),
         *[F.try_variant_get("__v", _path(f), "variant").alias(f"__f{i}") for i, f in enumerate(features)],
     )
 

@@ -4,10 +4,12 @@ from decimal import Decimal
 
 from ratecraft.loans import LOAN_COLUMNS, MODEL_NODE_SCHEMA, loan_schema
 
-# Loan rows made up for the tests, each pinning one rule.
+# Loan rows made up for the tests, each pinning one rule: e1 an ordinary loan (3000 a year
+# on 12500 is 0.24), e2 a ratio just below a rounding tie, e3 an untrimmed term, e4 no income,
+# e5 missing values, e6 a blank term, e7 a ratio on a threshold in a repeated row.
 # (member_id, loan_amnt, term, annual_inc, sub_grade, home_ownership, purpose, int_rate)
 EDGE_ROWS = [
-    ("e1", "17600", "60 months", "20000", "F2", "RENT", "other", "18"),
+    ("e1", "9000", "36 months", "12500", "E3", "RENT", "other", "18"),
     ("e2", "17500", "60 months", "20000", "A1", "MORTGAGE", "car", "9.75"),
     ("e3", "12000", " 36 months", "48000", "G5", "OWN", "debt_consolidation", "20"),
     ("e4", "3600", "36 months", "0", "B", "rent", "moving", "17"),
@@ -19,7 +21,7 @@ EDGE_ROWS = [
 
 # uuid -> (term, debt_inc_ratio, cc_rating, non-zero indicators, prediction)
 EXPECTED = {
-    "e1": (Decimal("60"), Decimal("0.18"), Decimal("220"), {"home_rent": 1}, 17.0),
+    "e1": (Decimal("36"), Decimal("0.24"), Decimal("330"), {"home_rent": 1}, 17.0),
     "e2": (Decimal("60"), Decimal("0.17"), Decimal("710"), {"home_mortgage": 1, "purpose_car": 1}, 9.75),
     "e3": (Decimal("3"), Decimal("1.00"), Decimal("100"), {"home_own": 1}, 18.0),
     "e4": (Decimal("36"), Decimal("1200000.00"), None, {"purpose_moving": 1}, 18.0),

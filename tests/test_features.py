@@ -89,7 +89,7 @@ def test_summary_rules(spark):
     assert (own.term_missing_rate, own.sub_grade_missing_rate, own.home_ownership_missing_rate,
             own.purpose_missing_rate) == (0.25, 0.125, 0.25, 0.125)
     means = mon.column_means(loans).first()
-    assert means.annual_inc_average == Decimal("20857.142857143")
+    assert means.annual_inc_average == Decimal("19785.714285714")
     assert means.loan_amnt_average == Decimal("10357.142857143")
 
 

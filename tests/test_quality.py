@@ -1,8 +1,6 @@
 from collections import Counter
 
-import pytest
-
-from ratecraft.operators import keysets, quality
+from ratecraft.operators import quality
 
 # Made-up rows: repeated keys, exact repeats, NULL keys and NULL values.
 ROWS_A = [("k1", "x", None), ("k1", "x", None), ("k1", "y", "1"), ("k2", "z", "2"), (None, "n", None),
@@ -11,10 +9,7 @@ ROWS_B = [("k1", "x", None), ("k2", "z", "3"), (None, "n", None), (None, "n", No
 SCHEMA = "member_id string, a string, b string"
 
 
-@pytest.mark.parametrize("limit", [0, 1_000])
-def test_duplicate_keys_and_overlap(spark, monkeypatch, limit):
-    monkeypatch.setattr(keysets, "BROADCAST_KEYS", limit)
-    monkeypatch.setattr(keysets.rows_with_keys, "__defaults__", (limit,))
+def test_duplicate_keys_and_overlap(spark):
     a = spark.createDataFrame(ROWS_A, SCHEMA)
     b = spark.createDataFrame(ROWS_B, SCHEMA)
     got = {(r.member_id, r.rows, r.distinct_rows) for r in quality.duplicate_keys(a).collect()}

@@ -75,10 +75,11 @@ def test_leaf_contributions_add_up(spark):
     assert leaves.count() == 7 * 3
 
 
-# Request bodies below are made up for the test.
+# Request bodies made up for the test: the rating takes tree 0's first leaf (16), the ratio
+# lies below tree 1's threshold (-0.25) and renting adds 0.75, so with the base 0.5 it scores 17.
 BODIES = {
-    "ok": dict.fromkeys(FEATURES, 0) | {"term": 60, "cc_rating": 220, "loan_amnt": 17600,
-                                         "annual_inc": 20000.0, "debt_inc_ratio": 0.18, "home_rent": 1},
+    "ok": dict.fromkeys(FEATURES, 0) | {"loan_amnt": 6200, "term": 48, "annual_inc": 31000.0,
+                                         "debt_inc_ratio": 0.05, "cc_rating": 450, "home_rent": 1},
 }
 
 
@@ -106,6 +107,13 @@ def test_request_checks_in_order(spark):
         ("empty", "", "not_object"),
         ("array", "[" + body() + "]", "not_object"),
         ("multiline", body().replace(", ", ",\n  "), None),
+        ("space_around", "  " + body() + "\n", None),
+        ("text_after", body() + " xyz", "not_object"),
+        ("brace_after", body() + "}", "not_object"),
+        ("object_after", body() + body(), "not_object"),
+        ("list_after", body() + "," + body(), "not_object"),
+        ("closed_early", body() + ',"end"', "not_object"),
+        ("repeated_key", body()[:-1] + ', "term": 12}', "not_object"),
     ]
     df = spark.createDataFrame([(n, "c", None, b) for n, b, _ in cases],
                                "request_id string, client_id string, received_at timestamp, body string")
@@ -118,7 +126,7 @@ def test_request_checks_in_order(spark):
         else:
             assert got[name]["pred_int_rate"] is None and got[name]["prediction_text"] is None
     assert got["valid"]["pred_int_rate"] == 17.0 and got["valid"]["prediction_text"] == "17.0"
-    # An explicit null scores as missing: cc_rating 220 -> tree 0 leaf 16, ratio 0.18 -> -0.25, rent 0.75.
+    # An explicit null scores as missing: cc_rating 450 -> tree 0 leaf 16, ratio 0.05 -> -0.25, rent 0.75.
     assert got["explicit_null"]["pred_int_rate"] == 17.0
 
 
