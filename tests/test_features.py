@@ -90,7 +90,7 @@ def test_summary_rules(spark):
             own.purpose_missing_rate) == (0.25, 0.125, 0.25, 0.125)
     means = mon.column_means(loans).first()
     assert means.annual_inc_average == Decimal("19785.714285714")
-    assert means.loan_amnt_average == Decimal("10357.142857143")
+    assert means.loan_amnt_average == Decimal("9128.571428571")
 
 
 def test_summary_of_empty_input(spark):

@@ -81,7 +81,7 @@ number_texts = st.one_of(
 @given(st.lists(number_texts, min_size=1, max_size=30))
 def test_safe_numeric_against_python(spark, texts):
     import re
-    from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+    from decimal import ROUND_HALF_UP, Context, Decimal, InvalidOperation
 
     from ratecraft.functions import safe_numeric
 
@@ -92,7 +92,7 @@ def test_safe_numeric_against_python(spark, texts):
         if not pattern.match(s):
             return None
         try:
-            v = Decimal(s).quantize(Decimal("0.000000001"), rounding=ROUND_HALF_UP)
+            v = Decimal(s).quantize(Decimal("0.000000001"), ROUND_HALF_UP, Context(prec=200))  # the default holds 28 digits
         except InvalidOperation:
             return None
         return v if abs(v) < Decimal(10) ** 29 else None
