@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes handled at once; bounds the memory of a Python worker.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _BLOCK = 1 << 12
