@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratecraft.functions.numeric import debt_income_ratio
 from ratecraft.functions.time import utc_date
 from ratecraft.loans import FEATURES
 from ratecraft.operators.scoring import TreeEnsemble, score
@@ -78,6 +79,24 @@ def daily_predictions(scored_first: DataFrame) -> DataFrame:
                  F.max("pred_int_rate").alias("max_pred")))
 
 
+def ratio_skew(requests: DataFrame) -> DataFrame:
+    """Per client: valid requests, those whose debt-to-income ratio can be derived
+    from the request's own amounts, and those that state another ratio.
+
+    Callers compute the ratio themselves, so a rounding slip on their side feeds
+    the model values it was not trained on.  Each request id counts once, by its
+    first copy.  Numbers are compared as exact decimals; a missing one, a zero
+    divisor or an amount of 10^20 or more leaves the request unchecked."""
+    exact = "decimal(38,18)"  # both sides: Spark drops digits to compare decimals of different scales
+    parsed = json_records(first_copies(requests), keep=("client_id",), number=exact)
+    expected = debt_income_ratio("loan_amnt", "term", "annual_inc", safe=True).try_cast(exact)
+    valid = parsed.where(F.col("error").isNull()).select("client_id", expected.alias("expected"), F.col("debt_inc_ratio").alias("stated"))
+    return valid.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("expected").isNotNull() & F.col("stated").isNotNull()).alias("checked"),
+        F.count_if(F.col("expected") != F.col("stated")).alias("differing"))
+
+
 def request_features_json(features: DataFrame) -> DataFrame:
     """Build a JSON request body from feature columns (NULL as ``null``)."""
     body = F.to_json(F.struct(*[F.col(f).cast("double").alias(f) for f in FEATURES]),

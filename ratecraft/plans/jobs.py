@@ -31,6 +31,7 @@ from ratecraft.operators.requests import (
     daily_predictions,
     first_copies,
     late_report,
+    ratio_skew,
     request_features_json,
     score_requests,
     validation_report,
@@ -561,3 +562,8 @@ def request_prediction_daily_job(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_requests(first, model(spark, folder),
                             keep=("request_id", "client_id", "sent_at"))
     return daily_predictions(scored)
+
+
+def request_feature_skew_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per client, requests whose debt-to-income ratio differs from the feature table's formula."""
+    return ratio_skew(requests(spark, folder))

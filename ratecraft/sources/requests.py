@@ -74,14 +74,15 @@ def request_errors(df: DataFrame, body: str = "body", features: Sequence[str] =
 
 
 def json_records(df: DataFrame, body: str = "body", features: Sequence[str] = FEATURES,
-                 keep: Sequence[str] = ("request_id", "received_at")) -> DataFrame:
-    """One row per input row: ``keep`` columns, the features as doubles and
-    ``error``.  Features are NULL for an invalid body."""
+                 keep: Sequence[str] = ("request_id", "received_at"), number: str = "double") -> DataFrame:
+    """One row per input row: ``keep`` columns, the features as ``number`` (doubles
+    by default) and ``error``.  Features are NULL for an invalid body, and where a
+    value does not fit the type."""
     parsed = _parse(df, body, features, keep)
     checked = parsed.select("*", _error(len(features)).alias("error"))
     return checked.select(
         *keep,
-        *[F.when(F.col("error").isNull(), F.try_variant_get(F.col(f"__f{i}"), "$", "double")).alias(f)
+        *[F.when(F.col("error").isNull(), F.try_variant_get(F.col(f"__f{i}"), "$", number)).alias(f)
           for i, f in enumerate(features)],
         "error",
     )
