@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.loans import BASE_SCORE, FEATURES, MODEL_NODE_SCHEMA
+from ratecraft.operators.scoring import load_tree_ensemble, score
 from ratecraft.shipping import ship_package
 
 
@@ -132,3 +134,14 @@ def train_tree_ensemble(rows: DataFrame, label: str = "int_rate", features: Sequ
     finally:
         assembled.unpersist()
     return gbt_to_nodes(rows.sparkSession, fitted, list(features), base_score)
+
+
+def score_unseen(features: DataFrame, labelled: DataFrame, key: str = "uuid", folds: int = 2, output: str = "new_pred") -> DataFrame:
+    """Append the prediction of a new model that saw no row of the same key.
+
+    Keys are dealt into ``folds`` groups by hash; each group is scored by a model
+    trained on the labelled rows of the others, which must hold at least one row."""
+    fold = F.pmod(F.xxhash64(key), F.lit(folds))
+    parts = [score(features.where(fold == i), load_tree_ensemble(train_tree_ensemble(labelled.where(fold != i))), output=output)
+             for i in range(folds)]
+    return reduce(DataFrame.unionByName, parts)

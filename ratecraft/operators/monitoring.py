@@ -197,3 +197,48 @@ def rate_profile(loans: DataFrame, key: str) -> DataFrame:
         F.min(rate).alias("min_rate"),
         F.max(rate).alias("max_rate"),
     )
+
+
+def rates_per_key(actuals: DataFrame, by=()) -> DataFrame:
+    """Per ``member_id`` (and ``by`` columns): the number of rates, their mean and variance."""
+    v = F.col("int_rate").cast("double")
+    return actuals.groupBy("member_id", *by).agg(
+        F.count(v).alias("rates"), F.avg(v).alias("mean_rate"), F.var_pop(v).alias("rate_variance"))
+
+
+def summed_error(prediction: str) -> Column:
+    """Sum of squared errors of a prediction against all rates of its key, from ``rates_per_key``."""
+    return F.col("rates") * (F.pow(F.col("mean_rate") - F.col(prediction).cast("double"), 2) + F.col("rate_variance"))
+
+
+def feature_importance(scored: DataFrame, actuals: DataFrame, features) -> DataFrame:
+    """One row per feature: the error with it and without it.
+
+    ``scored`` comes from ``score_without_each``.  Errors are means over the pairs
+    of a prediction and an actual rate that share a key; ``changed`` counts the
+    pairs whose prediction depends on the feature.  The pairs are never built:
+    each scored row meets the rates of its key as one row of sums."""
+    rates = rates_per_key(actuals).where("rates > 0")
+    joined = scored.select("uuid", "pred_int_rate", "pred_without").join(rates, F.col("uuid") == F.col("member_id"))
+    each = joined.select("pred_int_rate", "rates", "mean_rate", "rate_variance", F.posexplode("pred_without").alias("at", "without"))
+    both = each.where("pred_int_rate IS NOT NULL AND without IS NOT NULL")
+    sums = both.groupBy("at").agg(
+        F.sum("rates").alias("pairs"), F.sum(summed_error("pred_int_rate")).alias("sse"), F.sum(summed_error("without")).alias("sse_without"),
+        F.sum(F.when(F.col("pred_int_rate") != F.col("without"), F.col("rates")).otherwise(0)).alias("changed"))
+    names = scored.sparkSession.createDataFrame(list(enumerate(features)), "at int, feature string")
+    return names.join(sums, "at", "left").select(
+        "feature", F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"), (F.col("sse") / F.col("pairs")).alias("mse"),
+        (F.col("sse_without") / F.col("pairs")).alias("mse_without"), F.coalesce("changed", F.lit(0)).cast("bigint").alias("changed"))
+
+
+def compare_errors(scored: DataFrame, actuals: DataFrame, column: str) -> DataFrame:
+    """Per value of the actual rows' ``column`` (NULL its own group): pairs, and the
+    mean squared errors of ``pred_int_rate`` and ``new_pred`` over the same pairs."""
+    rates = rates_per_key(actuals, (column,))
+    both = scored.where("pred_int_rate IS NOT NULL AND new_pred IS NOT NULL").select("uuid", "pred_int_rate", "new_pred")
+    sums = rates.join(both, F.col("uuid") == F.col("member_id"), "left").groupBy(column).agg(
+        F.coalesce(F.sum(F.when(F.col("uuid").isNotNull(), F.col("rates"))), F.lit(0)).cast("bigint").alias("pairs"),
+        F.sum(summed_error("pred_int_rate")).alias("stored_sse"), F.sum(summed_error("new_pred")).alias("new_sse"))
+    has_pairs = F.col("pairs") > 0
+    return sums.select(column, "pairs", F.when(has_pairs, F.col("stored_sse") / F.col("pairs")).alias("stored_mse"),
+                       F.when(has_pairs, F.col("new_sse") / F.col("pairs")).alias("new_mse"))

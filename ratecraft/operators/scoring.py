@@ -219,6 +219,37 @@ def score(df: DataFrame, model: TreeEnsemble, output: str = "pred_int_rate",
     return staged.mapInArrow(run, out_schema)
 
 
+def score_without_each(df: DataFrame, model: TreeEnsemble, output: str = "pred_int_rate",
+                       without: str = "pred_without") -> DataFrame:
+    """Append the model's prediction and ``without``, an array with the prediction
+    for each model feature, in order, if that one were missing from the row."""
+    ship_package()
+    tmp = [_TMP + f for f in model.features]
+    staged = _with_double_features(df, model.features)
+    keep = df.columns
+    out_schema = T.StructType(list(df.schema.fields) + [
+        T.StructField(output, T.FloatType(), True), T.StructField(without, T.ArrayType(T.FloatType()), True)])
+    tested = [j for j in range(len(tmp)) if (model.feature_index == j).any()]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            x = _feature_matrix(b, tmp)
+            pred, _ = model.predict(x)
+            each = np.repeat(pred[:, None], len(tmp), axis=1)
+            for j in tested:
+                values = x[:, j].copy()
+                x[:, j] = np.nan
+                each[:, j], _ = model.predict(x)
+                x[:, j] = values
+            flat = each.ravel()
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(b.num_rows + 1) * len(tmp), type=pa.int32()),
+                                             pa.array(flat, type=pa.float32(), mask=np.isnan(flat)))
+            arrays = [b.column(c) for c in keep] + [pa.array(pred, type=pa.float32(), mask=np.isnan(pred)), lists]
+            yield pa.RecordBatch.from_arrays(arrays, names=[*keep, output, without])
+
+    return staged.mapInArrow(run, out_schema)
+
+
 def leaf_contributions(df: DataFrame, model: TreeEnsemble,
                        key: Sequence[str] = FEATURE_KEY) -> DataFrame:
     """One row per input row and tree: ``key`` columns, ``tree_id``, the

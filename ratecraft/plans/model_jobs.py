@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.operators.features import feature_table
-from ratecraft.operators.model_tools import split_counts, train_tree_ensemble, validate_trees
-from ratecraft.plans.jobs import loan_foundation
+from ratecraft.operators.model_tools import score_unseen, split_counts, train_tree_ensemble, validate_trees
+from ratecraft.operators.monitoring import compare_errors, feature_importance
+from ratecraft.operators.prepare import actuals_rows
+from ratecraft.operators.scoring import score, score_without_each
+from ratecraft.plans.jobs import loan_foundation, model
+from ratecraft.sinks.tables import overwrite_table
 from ratecraft.sources.tables import read_table
+from ratecraft.workspace import run_database, stored
 
 
 def model_tree_validation_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,16 +26,33 @@ def model_split_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return split_counts(read_table(spark, folder, "model_nodes"))
 
 
-def training_rows(spark: SparkSession, folder: str) -> DataFrame:
+def labelled_rows(ft: DataFrame, loans: DataFrame) -> DataFrame:
     """Feature rows paired with every foundation row sharing the key, labelled
     with that row's rate (NULL rates left out)."""
-    loans = loan_foundation(spark, folder)
-    ft = feature_table(loans)
     acts = loans.select("member_id", "int_rate").where(F.col("int_rate").isNotNull())
     return ft.join(acts, ft["uuid"] == acts["member_id"], "inner").drop("member_id")
 
 
 def train_rate_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """A freshly trained tree ensemble in node-table form."""
-    nodes = train_tree_ensemble(training_rows(spark, folder))
-    return nodes
+    loans = loan_foundation(spark, folder)
+    return train_tree_ensemble(labelled_rows(feature_table(loans), loans))
+
+
+def feature_importance_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored model's error with and without each input."""
+    loans, trees = loan_foundation(spark, folder), model(spark, folder)
+    return feature_importance(score_without_each(feature_table(loans), trees), actuals_rows(loans), trees.features)
+
+
+def model_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sub-grade, the stored model's error beside a new one's on loans it hasn't seen.
+
+    A new model trained on all labelled pairs is stored as a node table, ready
+    to replace the old one, which stays as it is."""
+    loans = loan_foundation(spark, folder)
+    features = stored(feature_table(loans), "features")
+    labelled = stored(labelled_rows(features, loans), "labelled-rows")
+    overwrite_table(train_tree_ensemble(labelled), f"{run_database(spark, 'new_model')}.model_nodes")
+    scored = score_unseen(score(features, model(spark, folder)), labelled)
+    return compare_errors(scored, loans.select("member_id", "int_rate", "sub_grade"), "sub_grade")
