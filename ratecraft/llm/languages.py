@@ -25,6 +25,8 @@ from ratecraft.workspace import stored
 
 DIMENSIONS = 1 << 12
 GROUP = 256
+#: Groups of input partitions in which the texts to learn from are ranked first.
+RANKINGS = 16
 _BLANK = alphanumeric()
 _BLANK[0x30:0x3A] = True
 
@@ -95,8 +97,14 @@ def fit(docs: DataFrame, per_language: int = 400, clusters: int = 3) -> Language
     document counts per language come to the driver."""
     ship_package()
     usable = docs.select("doc_id", "text", "lang", F.xxhash64("doc_id").alias("ticket")).where("lang IS NOT NULL")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("ticket"))
-    last = usable.select("lang", "ticket", place.alias("place")).where(F.col("place") <= per_language)
+
+    def least(rows: DataFrame, *keys: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("ticket"))
+        return rows.withColumn("place", place).where(F.col("place") <= per_language)
+
+    # Input partitions are ranked in groups first, so a language's last ranking stays small however many there are.
+    dealt = usable.select("lang", "ticket", (F.spark_partition_id() % RANKINGS).alias("ranking"))
+    last = least(least(dealt, "lang", "ranking"), "lang")
     limits = stored(last.groupBy("lang").agg(F.max("ticket").alias("last")).withColumnRenamed("lang", "language"), "language-limits")
     chosen = usable.join(limits, (F.col("lang") == F.col("language")) & (F.col("ticket") <= F.col("last"))).where("text IS NOT NULL")
 
