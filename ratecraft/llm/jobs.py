@@ -21,7 +21,7 @@ from ratecraft.workspace import scratch_path
 URL_RULES = (
     UrlRule("org", "/", "allow"),
     UrlRule("example.org", "/es/", "block"),
-    UrlRule("example.org", "/en/1", "allow"),
+    UrlRule("example.org", "/en/1", "block"),
     UrlRule("com", "/fr/", "allow"),
     UrlRule("com", "/de/", "block"),
 )

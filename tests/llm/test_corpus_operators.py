@@ -118,5 +118,5 @@ def test_urls_by_rule_and_template(spark):
     assert got[71][4] == "/deal/*" and got[71][2] is None  # learned from other pages
     assert [g[:4] for g in got[200:]] == [
         ("", "", None, "allow"), ("", "", None, "allow"), ("a.example.org", "", None, "allow"), ("u.example.org", "/es/1", "example.org/es/", "block"),
-        ("example.org", "/en/12", "example.org/en/1", "allow"), ("notexample.org", "/es/", "org/", "allow")]
+        ("example.org", "/en/12", "example.org/en/1", "block"), ("notexample.org", "/es/", "org/", "allow")]
     assert url_templates.judge_urls(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
