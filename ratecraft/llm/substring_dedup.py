@@ -7,8 +7,10 @@ earlier.  Factors of at least one window of words are duplicate spans.
 A window is indexed in the block that its rarest-looking phrase (the one with
 the least hash) chooses.  Equal windows choose the same block, and neighbours
 mostly share one, so a block receives runs of windows, packed as arrays, and
-answers with factors.  Each shard first settles repeats among its own texts,
-so a passage that stands everywhere reaches its block once per shard.
+answers with factors.  Where a phrase stands in so many contexts that its
+windows would crowd a block, each window's own hash chooses instead.  Each shard
+first settles repeats among its own texts, so a passage that stands everywhere
+reaches its block once per shard.
 """
 
 from __future__ import annotations
@@ -27,9 +29,13 @@ from ratecraft.shipping import ship_package
 
 #: Text bytes whose windows one block of the index holds.
 BLOCK_BYTES = 4 << 20
+#: Phrases are counted in this many cells per block.
+CELLS = 4
+#: Text bytes that stand for one window when a cell is judged.
+WINDOW_BYTES = 6
 PHRASE = 8
 
-RUN = np.dtype([("phrase", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("tag", "<u2"), ("size", "u1")])
+RUN = np.dtype([("doc", "<i8"), ("start", "<u4"), ("tag", "<u2"), ("size", "u1")])
 FACTOR = np.dtype([("start", "<u4"), ("size", "<u4"), ("source", "<i8"), ("source_start", "<u4")])
 _LAST = np.iinfo(np.int64).max
 
@@ -78,8 +84,31 @@ def _factors(doc: np.ndarray, tag: np.ndarray, start: np.ndarray, source: np.nda
     return pa.RecordBatch.from_arrays([pa.array(doc[at[rows]]), pa.array(tag[at[rows]].astype(np.int32)), binary], ["doc", "tag", "factors"])
 
 
-def _index_shard(piece: pa.RecordBatch, size: int, blocks: int) -> Iterator[pa.RecordBatch]:
-    """Send a shard's windows to their blocks; answer repeats inside the shard at once (block -1 - i)."""
+def _cells(phrase: np.ndarray, blocks: int) -> np.ndarray:
+    """The cell that each phrase is counted in; a cell's phrases share a block."""
+    return (mix(phrase) % np.uint64(blocks * CELLS)).astype(np.int64)
+
+
+def crowded_cells(docs: DataFrame, size: int, blocks: int) -> np.ndarray:
+    """Cells whose phrases choose more windows than a block should hold, sorted.  Each task adds up its own counts before the shuffle."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(blocks * CELLS, dtype=np.int64)
+        for piece in slices(batches):
+            words = find_words(*text_buffer(piece.column("text")), spaces_only())
+            at, _ = words.windows(size)
+            if len(at):
+                cells, n = np.unique(_cells(least_phrase(words, at, size), blocks), return_counts=True)
+                total[cells] += n
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["cell", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    return np.array(sorted(r.cell for r in counts.where(F.col("n") > BLOCK_BYTES // WINDOW_BYTES).collect()), dtype=np.int64)
+
+
+def _index_shard(piece: pa.RecordBatch, size: int, blocks: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Send a shard's windows to their blocks; answer repeats inside the shard at once."""
     words = find_words(*text_buffer(piece.column("text")), spaces_only())
     at, keys = words.windows(size)
     if not len(at):
@@ -96,20 +125,19 @@ def _index_shard(piece: pa.RecordBatch, size: int, blocks: int) -> Iterator[pa.R
     new = np.ones(len(at), dtype=bool)
     new[places] = False
     at, row, keys, phrase, doc, start, tag = (x[new] for x in (at, row, keys, phrase, doc, start, tag))
-    edge = np.concatenate([[True], (at[1:] != at[:-1] + 1) | (phrase[1:] != phrase[:-1]) | (row[1:] != row[:-1]) | (at[1:] % 128 == 0)])
+    cells = _cells(phrase, blocks)
+    block = np.where(np.isin(cells, crowded), (keys % np.uint64(blocks)).astype(np.int64), cells % blocks)
+    edge = np.concatenate([[True], (at[1:] != at[:-1] + 1) | (block[1:] != block[:-1]) | (row[1:] != row[:-1]) | (at[1:] % 128 == 0)])[:len(at)]
     heads = np.flatnonzero(edge)
     runs = np.zeros(len(heads), dtype=RUN)
-    runs["phrase"], runs["doc"], runs["start"], runs["tag"] = phrase[heads], doc[heads], start[heads], tag[heads]
-    runs["size"] = sizes = np.diff(np.append(heads, len(at)))
-    block = (mix(runs["phrase"]) % np.uint64(blocks)).astype(np.int64)
-    short = keys.astype(np.uint32)
-    order = np.argsort(block, kind="stable")
-    window_order = np.argsort(np.repeat(block, sizes), kind="stable")
-    run_ends, window_ends = (np.cumsum(np.bincount(b, minlength=blocks)) for b in (block, np.repeat(block, sizes)))
-    runs, short = runs[order], short[window_order]
+    runs["doc"], runs["start"], runs["tag"] = doc[heads], start[heads], tag[heads]
+    runs["size"] = np.diff(np.append(heads, len(at)))
+    order, window_order = np.argsort(block[heads], kind="stable"), np.argsort(block, kind="stable")
+    run_ends, window_ends = (np.cumsum(np.bincount(b, minlength=blocks)) for b in (block[heads], block))
+    runs, keys = runs[order], keys[window_order]
     used = np.flatnonzero(np.diff(run_ends, prepend=0))
     packed = [np.uint32(run_ends[b] - (run_ends[b - 1] if b else 0)).tobytes() + runs[(run_ends[b - 1] if b else 0): run_ends[b]].tobytes()
-              + short[(window_ends[b - 1] if b else 0): window_ends[b]].tobytes() for b in used]
+              + keys[(window_ends[b - 1] if b else 0): window_ends[b]].tobytes() for b in used]
     none = pa.nulls(len(used))
     yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), none.cast(pa.int64()), none.cast(pa.int32()), none.cast(pa.binary()),
                                       pa.array(packed, pa.binary())], ["block", "doc", "tag", "factors", "windows"])
@@ -118,17 +146,17 @@ def _index_shard(piece: pa.RecordBatch, size: int, blocks: int) -> Iterator[pa.R
 def _parse_block(table: pa.Table) -> pa.Table:
     """Find each window's earliest copy in one block of the index."""
     known = table.filter(table.column("factors").is_valid()).select(["doc", "tag", "factors"])
-    runs, short = [np.zeros(0, dtype=RUN)], [np.zeros(0, dtype=np.uint32)]
+    runs, keys = [np.zeros(0, dtype=RUN)], [np.zeros(0, dtype=np.uint64)]
     for blob in table.column("windows").drop_null():
         raw = blob.as_buffer()
         count = int(np.frombuffer(raw, dtype=np.uint32, count=1)[0])
         runs.append(np.frombuffer(raw, dtype=RUN, count=count, offset=4))
-        short.append(np.frombuffer(raw, dtype=np.uint32, offset=4 + count * RUN.itemsize))
-    runs, short = np.concatenate(runs), np.concatenate(short)
+        keys.append(np.frombuffer(raw, dtype=np.uint64, offset=4 + count * RUN.itemsize))
+    runs, keys = np.concatenate(runs), np.concatenate(keys)
     sizes = runs["size"].astype(np.int64)
     run = np.repeat(np.arange(len(runs), dtype=np.int32), sizes)
     start = runs["start"][run].astype(np.int64) + np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    places, first = _first_of_equal(mix(runs["phrase"])[run] + short.astype(np.uint64), runs["doc"][run], start)
+    places, first = _first_of_equal(keys, runs["doc"][run], start)
     if not len(places):
         return known
     found = _factors(runs["doc"][run[places]], runs["tag"][run[places]], start[places], runs["doc"][run[first]], start[first])
@@ -158,10 +186,11 @@ def find_copies(docs: DataFrame, size: int = 20) -> DataFrame:
     ship_package()
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1
+    crowded = crowded_cells(docs, size, blocks)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches):
-            yield from _index_shard(piece, size, blocks)
+            yield from _index_shard(piece, size, blocks, crowded)
 
     keyed = docs.select("doc_id", "text", text_key().alias("text_key"))
     sent = keyed.mapInArrow(index, "block int, doc long, tag int, factors binary, windows binary")

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from brute import contamination, copies, near, secrets, sha, stats
 from pyspark.sql import functions as F
@@ -63,6 +64,29 @@ def test_repeated_passages_over_many_blocks(monkeypatch, rows, docs):
     assert {r.doc_id: (r.n_words, r.n_removed, sha(r.kept_text)) for r in found.collect()} == copies(rows, 5)
 
 
+def framed(i: int) -> str:
+    """20 words: one phrase that all texts share, in a context of its own."""
+    return " ".join([*(f"x{i}{c}" for c in "abcdef"), *(f"line37656{c}" for c in "abcdefgh"), *(f"y{i}{c}" for c in "abcdef")])
+
+
+def test_windows_match_by_their_whole_hash(spark):
+    # The hashes of these two windows agree in their low 32 bits.
+    docs = spark.createDataFrame([(1, framed(210443)), (2, framed(253214))], "doc_id long, text string").repartitionByRange(2, "doc_id")
+    assert [r.n_removed for r in substring_dedup.remove_copies(docs).collect()] == [0, 0]
+
+
+def test_a_common_phrase_is_split_over_blocks(monkeypatch, spark):
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 2_000)
+    rows = [(i, framed(i % 900)) for i in range(1000)]
+    docs, blocks = spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 60
+    crowded = substring_dedup.crowded_cells(docs, 20, blocks)
+    piece = pa.RecordBatch.from_arrays([pa.array([d for d, _ in rows]), pa.array([t for _, t in rows]), pa.array([0] * len(rows))], ["doc_id", "text", "text_key"])
+    sizes = [len(w) for batch in substring_dedup._index_shard(piece, 20, blocks, crowded) for w in batch.column("windows").to_pylist() if w]
+    assert len(crowded) == 1 and max(sizes) < sum(sizes) / 10
+    found = substring_dedup.remove_copies(docs)
+    assert {r.doc_id: (r.n_words, r.n_removed, sha(r.kept_text)) for r in found.collect()} == copies(rows)
+
+
 def test_near_duplicates(monkeypatch, rows, docs):
     monkeypatch.setattr(near_dedup, "BLOCK", 7)  # so that a band is compared in several blocks
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_dedup.near_duplicates(docs).collect()}
