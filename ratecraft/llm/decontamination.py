@@ -33,7 +33,7 @@ class Phrases:
     known: np.ndarray  #: sorted hashes of all benchmark words
     windows: np.ndarray  #: distinct windows, filled up with -1 on the left
     owners: list[np.ndarray]  #: numbers of the items that hold each window
-    items: list[str]
+    items: list[str | None]
 
     @property
     def shortest(self) -> int:
@@ -64,7 +64,7 @@ def phrases(items: pa.Table, size: int) -> Phrases | None:
     owner, which = np.concatenate(owner), which.ravel()
     order = np.argsort(which, kind="stable")
     owners = np.split(owner[order], np.cumsum(np.bincount(which))[:-1])
-    return Phrases(known, windows, [np.unique(o) for o in owners], [str(i) for i in items.column("item_id").to_pylist()])
+    return Phrases(known, windows, [np.unique(o) for o in owners], items.column("item_id").to_pylist())
 
 
 def search_shard(hashes: np.ndarray, first: np.ndarray, wanted: Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,7 +96,7 @@ def search_shard(hashes: np.ndarray, first: np.ndarray, wanted: Phrases) -> tupl
 
 def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
     """The benchmark in blocks of about ``BLOCK_BYTES`` of text, split by a hash of the item."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text IS NOT NULL AND item_id IS NOT NULL")
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text IS NOT NULL")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = size // BLOCK_BYTES + 1
     for block in range(count):
@@ -109,7 +109,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Data
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z
     in lower case.  hit_spans are merged stretches [first word, word after the
     last] that occurrences of a window cover; hit_items are the distinct ids,
-    sorted as strings, of items with a window that occurs.  A NULL text, on either side, has no words."""
+    sorted as strings, of items with a window that occurs.  A NULL text, on either side, has no words.
+    The passages of an item without an id count in hit_spans; hit_items leaves it out."""
     ship_package()
     added = ("n_words", "hit_spans", "hit_items")
     docs = docs.drop(*added)
@@ -146,7 +147,7 @@ def _merge(first: np.ndarray, window: np.ndarray, at: np.ndarray, length: np.nda
         sizes = np.concatenate([length[places], old[:, 1] - old[:, 0]])
         edges = np.diff(np.concatenate([[0], covered(starts, sizes, int(first[d + 1] - first[d])), [0]]).astype(np.int8))
         spans[d] = np.stack([np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)], axis=1).tolist()
-        items[d] = sorted({*items[d], *(wanted.items[i] for w in np.unique(window[places]) for i in wanted.owners[w])})
+        items[d] = sorted({*items[d], *(wanted.items[i] for w in np.unique(window[places]) for i in wanted.owners[w] if wanted.items[i] is not None)})
     return pa.array(spans, pa.list_(pa.list_(pa.int32()))), pa.array(items, pa.list_(pa.string()))
 
 

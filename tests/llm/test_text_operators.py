@@ -122,6 +122,15 @@ def test_benchmark_passages(monkeypatch, spark, rows, docs):
     assert clean_rows and all(len(t) < len(dict(rows)[d]) for d, t in clean_rows)
 
 
+def test_benchmark_items_without_an_id(spark):
+    passage = " ".join(f"b{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, f"before {passage} after")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, passage), (5, "something else")], "item_id long, text string")
+    found = decontamination.find_passages(docs, benchmark).first()
+    assert (found.hit_spans, found.hit_items) == ([[1, 13]], [])
+    assert decontamination.remove_passages(docs, benchmark).first().text == "before  after"
+
+
 def test_empty_tables(spark, docs):
     nothing = docs.limit(0)
     assert text_stats(nothing).count() == substring_dedup.remove_copies(nothing).count() == near_dedup.near_duplicates(nothing).count() == 0
