@@ -93,7 +93,7 @@ def top_share(scored: DataFrame, key: str, share: float) -> DataFrame:
     """``scored`` with selected: whether a row is among the top ``share`` of all by ``key``.
 
     The threshold comes from counts alone.  Keys become whole numbers in the
-    same order, and each pass counts 4096 ranges inside the range that holds
+    same order, and each pass counts at most 4096 ranges inside the range that holds
     the threshold, so nothing is sorted.  Rows that tie with it are selected."""
     scored = stored(scored, "scored")
     scale = 1 << 20
@@ -101,8 +101,9 @@ def top_share(scored: DataFrame, key: str, share: float) -> DataFrame:
     wanted = round(scored.count() * share)
     low, width = -(1 << 51), 1 << 52
     while wanted and width > 1:
+        end = low + width
         width //= 4096 if width >= 4096 else width
-        inside = scored.where((number >= low) & (number < low + 4096 * width))
+        inside = scored.where((number >= low) & (number < end))
         counts = inside.groupBy(((number - low) / width).cast("long").alias("range")).count().collect()
         for row in sorted(counts, key=lambda r: -r["range"]):
             if row["count"] >= wanted:

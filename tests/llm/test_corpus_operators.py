@@ -54,6 +54,13 @@ def test_resampling_prefers_the_target(spark):
     assert importance.resample(docs.limit(0), docs.limit(0)).count() == 0
 
 
+def test_top_share_tells_close_keys_apart(spark):
+    for keys in ([1000, 5, -9000, -9001], [3 * i for i in range(1000)]):
+        scored = spark.createDataFrame([(k, k / (1 << 20)) for k in keys], "place long, key double")
+        chosen = [r.place for r in importance.top_share(scored, "key", 0.5).where("selected").collect()]
+        assert sorted(chosen) == sorted(keys)[len(keys) // 2:]
+
+
 def filled(sizes: dict, weights: dict) -> dict:
     """Share 1.5 times all sizes by weight, again and again, until no target exceeds twice its source."""
     target, left = dict.fromkeys(sizes, 0.0), 1.5 * sum(sizes.values())
