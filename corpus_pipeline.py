@@ -24,7 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the least doc_id."""
-    groups = near_dedup.near_duplicates(docs)
+    groups = near_dedup.near_duplicates(docs, percent=80)
     gone = groups.where("NOT kept").select("doc_id", "text_key", F.lit(True).alias("__gone")).distinct()
     keyed = docs.withColumn("text_key", text_key())
     return join_back(keyed, gone, ["doc_id", "text_key"]).where("__gone IS NULL").select(docs.columns)

@@ -16,6 +16,7 @@ threshold are checked on their texts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,8 +36,6 @@ MANTISSA_BITS = 10
 BANDS, ROWS = 32, 6
 #: Members of a band compared in one block.
 BLOCK = 1000
-#: How far below the threshold an estimate may lie; four standard deviations of 256 registers.
-MARGIN = 0.09
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -98,6 +97,11 @@ def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (agree - chance) / (1 - chance)
 
 
+def least_estimate(percent: int) -> float:
+    """The estimate from which a pair may reach ``percent``: four standard deviations below it, in whole percent."""
+    return (percent - math.ceil(4 * math.sqrt(percent * (100 - percent) / REGISTERS))) / 100
+
+
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
     """doc_id, text_key, n_shingles, set_key (16 bytes that name the set) and registers of every row."""
 
@@ -248,7 +252,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
         bands = stored(every.join(shared, "band"), "bands")
         wanted = sets.join(bands.select("id").distinct(), "id").select("id", "doc_id", "text_key").hint("shuffle_hash")
         texts = stored(join_back(rows, wanted, ["doc_id", "text_key"]).where("id IS NOT NULL").select("id", "text"), "candidate-texts")
-        least = percent / 100 - MARGIN
+        least = least_estimate(percent)
         links = stored(_confirmed(_probable(_hub_pairs(bands), sets, least), texts, size, percent), "hub-links")
         more = stored(_confirmed(_rest_pairs(bands, components(links), sets, least), texts, size, percent), "rest-links")
     roots = components(links.unionByName(more)).withColumnRenamed("node", "id")
