@@ -33,12 +33,16 @@ class Rule:
     least: int = 0
 
 
+#: The rest of a private key after its first line: all up to its last line, or, where that is missing, the lines that hold key data.
+_KEY_BODY = (r"(?:(?>(?s:.*?)-----)END [A-Z ]{0,40}PRIVATE KEY-----"
+             r"|(?:(?:\s|\\[nr])*+(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+|[A-Za-z0-9+/=]{16,}+))++(?:(?:\s|\\[nr])++[A-Za-z0-9+/=]{1,15}+(?=\s*+$|[\r\n\\]))?|)")
+
 #: Rules in order of rank.  The last two find key blocks and passwords in links.
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----" + _KEY_BODY),
     Rule("link_login", r"://[^\x00-\x20/:@]{1,100}:[^\x00-\x20/@]{1,200}@"),
 )
 

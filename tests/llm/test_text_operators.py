@@ -178,3 +178,17 @@ def test_secrets_and_ledger(spark):
         if r.spans:
             covered = {i for s in r.spans for i in range(s.start, s.end)}
             assert r.masked.replace("[secret]", "") == "".join(c for i, c in enumerate(r.content) if i not in covered)
+
+
+def test_private_keys_are_masked_whole(spark):
+    # Key blocks made up for the test; they hold no key.
+    lines = ["MIIEfake" + "Ab1+/xYz" * 7] * 3 + ["Zz9fake="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FFfake\n\n"
+    blocks = ["\n".join([begin, *lines, end]), "\r\n".join([begin, *lines, end]), "\\n".join([begin, *lines, end]), f"{begin}\n{headers}" + "\n".join([*lines, end]),
+              "\n".join([begin, *lines]), f"{begin}\n{headers}" + "\n".join(lines), begin + "\n" + "\n".join([*lines[:1] * 60_000, lines[-1]])]
+    rows = [(i, f"before é {b}\nafter it -----") for i, b in enumerate(blocks)] + [(-1, f"before é {begin} after it -----")]
+    found = spark.createDataFrame(rows, "id long, text string").withColumn("spans", secret_scan.find_spans(F.col("text")))
+    masked = {r.id: r.masked for r in found.select("id", secret_scan.mask(F.col("text"), F.col("spans")).alias("masked")).collect()}
+    assert masked.pop(-1) == "before é [secret] after it -----"
+    assert set(masked.values()) == {"before é [secret]\nafter it -----"}
