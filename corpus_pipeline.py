@@ -23,11 +23,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates: the one with the least doc_id."""
+    """Keep one row of each group of near-duplicates: one with the least doc_id, a NULL one only if there is no other.
+
+    Rows equal in doc_id and text count as one, also where the text has no words.
+    They are reduced before they are dealt out, so no group is gathered."""
     groups = near_dedup.near_duplicates(docs, percent=80)
-    gone = groups.where("NOT kept").select("doc_id", "text_key", F.lit(True).alias("__gone")).distinct()
-    keyed = docs.withColumn("text_key", text_key())
-    return join_back(keyed, gone, ["doc_id", "text_key"]).where("__gone IS NULL").select(docs.columns)
+    row = F.struct(F.col("doc_id").isNull().alias("__no_id"), F.coalesce("doc_id", F.lit(0)).alias("__id"), F.col("text_key").alias("__text_key"))
+    wordless = F.when(F.col("group_id").isNull(), row)
+    chosen = groups.groupBy("group_id", wordless.alias("wordless")).agg(F.min(row).alias("row")).select("row.*")
+    keys = ["__no_id", "__id", "__text_key"]
+    keyed = docs.withColumns({"__no_id": F.col("doc_id").isNull(), "__id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "__text_key": text_key()})
+    return keyed.dropDuplicates(keys).join(chosen, keys, "left_semi").select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -231,13 +231,14 @@ def _near_in_cells(table: pa.Table, least: float) -> Iterator[pa.RecordBatch]:
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFrame:
-    """doc_id, text_key, n_shingles, component_id and kept for every row of ``docs``.
+    """doc_id, text_key, n_shingles, group_id, component_id and kept for every row of ``docs``.
 
     ``docs`` has an integer doc_id and text.  Words are runs of anything but
     ASCII white space, with A-Z in lower case; a set is the distinct shingles of
     ``size`` words, or all words as one if there are fewer.  Sets are linked when
-    100 * intersection >= ``percent`` * union.  component_id is the least doc_id
-    reachable over links; kept marks the document that has it.  A text without
+    100 * intersection >= ``percent`` * union.  group_id names the
+    sets that links connect, NULL for an empty set; component_id is the least
+    doc_id among them; kept marks the document that has it.  A text without
     words, or a NULL one, has an empty set and is linked with nothing.  A NULL
     doc_id is its own component unless a link leads to another id."""
     ship_package()
@@ -258,8 +259,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     roots = components(links.unionByName(more)).withColumnRenamed("node", "id")
     rooted = stored(join_back(sets.select("set_key", "id", "doc_id"), roots, ["id"]).select("set_key", "doc_id", F.coalesce("root", "id").alias("root")), "roots")
     least_id = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    by_set = rooted.join(least_id, "root").select("set_key", "component_id")
+    by_set = rooted.join(least_id, "root").select("set_key", F.col("root").alias("group_id"), "component_id")
     placed = join_back(sketches.drop("registers"), by_set, ["set_key"])
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return placed.select("doc_id", "text_key", "n_shingles", component.alias("component_id")).withColumn(
+    return placed.select("doc_id", "text_key", "n_shingles", "group_id", component.alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -12,3 +12,12 @@ def test_documents_four_fifths_alike_are_near_duplicates(spark):
     # 196 shingles each, 176 of them shared: 176 of 216 are 81 percent.
     docs = spark.createDataFrame([(1, prose("a")), (2, prose("a", edited=20)), (3, prose("b")), (4, prose("b", edited=30))], "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3, 4]
+
+
+def test_one_row_of_each_group_stays(spark):
+    rows = [(1, prose("a")), (1, prose("a")), (1, prose("a", edited=2)), (2, prose("a")), (1, prose("b")), (None, prose("b")),
+            (None, prose("c")), (None, prose("c")), (None, prose("c", edited=2)), (None, prose("d")), (7, None), (8, None), (8, None)]
+    docs = spark.createDataFrame([(d, t, "source") for d, t in rows], "doc_id long, text string, source string").repartition(4)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, (r.text or "-")[0]) for r in kept.collect()) == [(0, "c"), (0, "d"), (1, "a"), (1, "b"), (7, "-"), (8, "-")]
