@@ -1,8 +1,9 @@
-"""Remove passages that already stand earlier in the corpus, by relative Lempel-Ziv parsing.
+"""Remove passages that already stand earlier in the corpus, found by windows of words.
 
-The reference is the corpus itself, in order of doc_id, indexed in blocks.
-Every document is parsed greedily into factors: copies of text that stands
-earlier.  Factors of at least one window of words are duplicate spans.
+All windows of the corpus, in order of doc_id, are indexed in blocks.  A window
+that also stands earlier is a duplicate.  Neighbouring windows join into one
+factor while their earliest copies follow one another too, so a factor is not
+always the longest copy that starts there.
 
 A window is indexed in the block that its rarest-looking phrase (the one with
 the least hash) chooses.  Equal windows choose the same block, and neighbours
@@ -163,11 +164,10 @@ def _parse_block(table: pa.Table) -> pa.Table:
     return pa.concat_tables([known, pa.Table.from_batches([found])])
 
 
-def greedy_parse(packed: list[bytes], size: int) -> np.ndarray:
-    """Greedy factors of one document, longest first from the left, as rows of ``FACTOR`` in words.
+def joined_factors(packed: list[bytes], size: int) -> np.ndarray:
+    """The factors of one document from left to right, as rows of ``FACTOR`` in words.
 
-    Pieces that go on from the same source join; at each border the next
-    factor is the one that starts no later and reaches furthest."""
+    Pieces that go on from the same source join; factors may overlap."""
     pieces = np.sort(np.concatenate([np.frombuffer(p, dtype=FACTOR) for p in packed]), order="start")
     starts = pieces["start"].astype(np.int64)
     goes_on = (starts[1:] == starts[:-1] + pieces["size"][:-1]) & (pieces["source"][1:] == pieces["source"][:-1]) & (
@@ -217,7 +217,7 @@ def remove_copies(docs: DataFrame, size: int = 20) -> DataFrame:
             gone, factors = np.zeros(len(words.starts), dtype=bool), np.zeros(piece.num_rows, dtype=np.int64)
             packed = piece.column("__factors")
             for i in np.flatnonzero(packed.is_valid().to_numpy(zero_copy_only=False)):
-                found = greedy_parse(packed[i].as_py(), size)
+                found = joined_factors(packed[i].as_py(), size)
                 first, end = words.first[i], words.first[i + 1]
                 gone[first:end] = covered(found["start"].astype(np.int64), found["size"].astype(np.int64), end - first)
                 factors[i] = len(found)
