@@ -1,21 +1,37 @@
 """The corpus operators applied to the tables of a corpus folder.
 
 Each job takes a session and a folder with the Parquet tables ``documents``,
-``labels``, ``benchmark`` and ``pages``, runs one operator over whole tables
+``labels``, ``benchmark``, ``pages`` and ``embeddings``, runs one operator over whole tables
 and whole texts, and returns one row per input row: verdicts, counts, and
 SHA-256 digests (lowercase hex) of texts and spans that are too long to list.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm import chat, decontamination, importance, languages, mixing, near_dedup, quality_rules, secrets, substring_dedup, url_templates
+from ratecraft.llm import (
+    byte_pairs,
+    chat,
+    decontamination,
+    hard_negatives,
+    importance,
+    languages,
+    mixing,
+    near_dedup,
+    quality_rules,
+    secrets,
+    substring_dedup,
+    url_templates,
+    vector_codes,
+)
 from ratecraft.llm.keys import join_back
 from ratecraft.llm.url_templates import UrlRule
 from ratecraft.sources.tables import read_table
-from ratecraft.workspace import scratch_path
+from ratecraft.workspace import scratch_path, stored
 
 #: Hosts and sections with a verdict of their own; they also label the pages that URL templates learn from.
 URL_RULES = (
@@ -114,3 +130,29 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document is in, and which one stays."""
     return near_dedup.near_duplicates(read_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def tokenized_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Byte-pair tokens of every document, and what they decode to.
+
+    ``tokenizer`` is a tokenizer file, by default byte_bpe_50k.json in the
+    folder that the environment variable TOKENIZER_DIR names."""
+    vocabulary = byte_pairs.read_vocabulary(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokens = byte_pairs.encode(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    counted = tokens.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), "token_ids")
+    return byte_pairs.decode(counted, vocabulary).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def mined_negatives(rows: DataFrame) -> DataFrame:
+    """Hard negatives for one in a hundred of the rows (vec_id, embedding, label), searched among all."""
+    return hard_negatives.mine(rows, F.col("vec_id") % 100 == 0)
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with their errors and those of their label together."""
+    rows = read_table(spark, folder, "embeddings")
+    books = vector_codes.fit(rows)
+    coded = stored(vector_codes.encode(rows, books).where("code IS NOT NULL").select("vec_id", "label", "code", F.col("code_error").alias("error")), "vector-codes")
+    sums = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return join_back(coded, sums, ["label"]).select("vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
