@@ -167,7 +167,8 @@ def load_tree_ensemble(
     )
 
 
-def _feature_matrix(batch: pa.RecordBatch, cols: Sequence[str]) -> np.ndarray:
+def feature_matrix(batch: pa.RecordBatch, cols: Sequence[str]) -> np.ndarray:
+    """The named columns as 32-bit floats, NaN for a NULL."""
     mats = [batch.column(c).to_numpy(zero_copy_only=False) for c in cols]
     x = np.empty((batch.num_rows, len(cols)), dtype=np.float32)
     for j, m in enumerate(mats):
@@ -178,10 +179,11 @@ def _feature_matrix(batch: pa.RecordBatch, cols: Sequence[str]) -> np.ndarray:
 _TMP = "__rc_f_"
 
 
-def _with_double_features(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Append each feature as a double column.  Spark's decimal to double cast
-    is correctly rounded; NumPy then rounds to the nearest 32-bit float."""
-    return df.select("*", *[F.col(f).cast("double").alias(_TMP + f) for f in features])
+def with_double_features(df: DataFrame, features: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Append each feature as a double column; returns their names too.  Spark's decimal
+    to double cast is correctly rounded; NumPy then rounds to the nearest 32-bit float."""
+    names = [_TMP + f for f in features]
+    return df.select("*", *[F.col(f).cast("double").alias(n) for f, n in zip(features, names)]), names
 
 
 def float32_text(values: np.ndarray) -> list[str | None]:
@@ -199,8 +201,7 @@ def score(df: DataFrame, model: TreeEnsemble, output: str = "pred_int_rate",
     All input columns are kept unchanged; the feature columns are looked up by
     the model's feature names."""
     ship_package()
-    tmp = [_TMP + f for f in model.features]
-    staged = _with_double_features(df, model.features)
+    staged, tmp = with_double_features(df, model.features)
     keep = [f.name for f in df.schema.fields]
     extra = [T.StructField(output, T.FloatType(), True)]
     if text_output:
@@ -210,7 +211,7 @@ def score(df: DataFrame, model: TreeEnsemble, output: str = "pred_int_rate",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            pred, _ = model.predict(_feature_matrix(b, tmp))
+            pred, _ = model.predict(feature_matrix(b, tmp))
             arrays = [b.column(c) for c in keep] + [pa.array(pred, type=pa.float32(), mask=np.isnan(pred))]
             if text_output:
                 arrays.append(pa.array(float32_text(pred), type=pa.string()))
@@ -224,8 +225,7 @@ def score_without_each(df: DataFrame, model: TreeEnsemble, output: str = "pred_i
     """Append the model's prediction and ``without``, an array with the prediction
     for each model feature, in order, if that one were missing from the row."""
     ship_package()
-    tmp = [_TMP + f for f in model.features]
-    staged = _with_double_features(df, model.features)
+    staged, tmp = with_double_features(df, model.features)
     keep = df.columns
     out_schema = T.StructType(list(df.schema.fields) + [
         T.StructField(output, T.FloatType(), True), T.StructField(without, T.ArrayType(T.FloatType()), True)])
@@ -233,7 +233,7 @@ def score_without_each(df: DataFrame, model: TreeEnsemble, output: str = "pred_i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            x = _feature_matrix(b, tmp)
+            x = feature_matrix(b, tmp)
             pred, _ = model.predict(x)
             each = np.repeat(pred[:, None], len(tmp), axis=1)
             for j in tested:
@@ -257,9 +257,8 @@ def leaf_contributions(df: DataFrame, model: TreeEnsemble,
     of ``leaf`` over a row's trees is its prediction."""
     ship_package()
     key = list(key)
-    tmp = [_TMP + f for f in model.features]
     needed = key + [f for f in model.features if f not in key]
-    staged = _with_double_features(df.select(*needed), model.features)
+    staged, tmp = with_double_features(df.select(*needed), model.features)
     key_fields = [df.schema[k] for k in key]
     out_schema = T.StructType(key_fields + [
         T.StructField("tree_id", T.IntegerType(), True),
@@ -270,7 +269,7 @@ def leaf_contributions(df: DataFrame, model: TreeEnsemble,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            _, node = model.predict(_feature_matrix(b, tmp))
+            _, node = model.predict(feature_matrix(b, tmp))
             take = pa.array(np.repeat(np.arange(b.num_rows), n_trees))
             arrays = [b.column(k).take(take) for k in key]
             leaf_node = model.node_ids[node].reshape(-1)

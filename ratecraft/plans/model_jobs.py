@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecraft.loans import FEATURE_KEY
+from ratecraft.operators.attribution import explain
 from ratecraft.operators.features import feature_table
 from ratecraft.operators.model_tools import score_unseen, split_counts, train_tree_ensemble, validate_trees
 from ratecraft.operators.monitoring import compare_errors, feature_importance
@@ -45,6 +47,13 @@ def feature_importance_job(spark: SparkSession, folder: str) -> DataFrame:
     return feature_importance(score_without_each(feature_table(loans), trees), actuals_rows(loans), trees.features)
 
 
+def feature_attribution_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every prediction split among its features, so a quoted rate can be explained to the borrower."""
+    trees = model(spark, folder)
+    return explain(feature_table(loan_foundation(spark, folder)), trees).select(
+        *FEATURE_KEY, "pred_int_rate", "base_rate", *(f"{f}_share" for f in trees.features))
+
+
 def model_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per sub-grade, the stored model's error beside a new one's on loans it hasn't seen.
 

@@ -27,7 +27,7 @@ REQUEST_SCHEMA = T.StructType([
 
 def request_stream(spark: SparkSession, source: str, schema: T.StructType = REQUEST_SCHEMA,
                    files_per_batch: int | None = None, name_pattern: str | None = None) -> DataFrame:
-    """Parquet request files in the folder ``source`` as a stream, oldest
+    """Parquet files in the folder ``source`` as a stream, oldest
     files first; ``name_pattern`` keeps only matching file names."""
     r = spark.readStream.schema(schema)
     if files_per_batch:
@@ -37,7 +37,8 @@ def request_stream(spark: SparkSession, source: str, schema: T.StructType = REQU
     return r.parquet(source)
 
 
-def _run(writer, available_now: bool):
+def run_stream(writer, available_now: bool):
+    """Start a streaming query; with ``available_now``, wait until it has taken all input that is there."""
     q = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
         q.awaitTermination()
@@ -56,7 +57,7 @@ def stream_score(stream: DataFrame, model: TreeEnsemble, output: str, checkpoint
     scored = score_requests(stream, model)
     writer = (scored.writeStream.format("parquet").outputMode("append")
               .option("path", output).option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def stream_dedup_score(stream: DataFrame, model: TreeEnsemble, output: str, checkpoint: str,
@@ -91,7 +92,7 @@ def stream_dedup_score(stream: DataFrame, model: TreeEnsemble, output: str, chec
             scored.unpersist()
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def read_dedup_output(spark: SparkSession, output: str) -> DataFrame:
@@ -123,7 +124,7 @@ def stream_volume_windows(stream: DataFrame, output: str, checkpoint: str,
 
     writer = (counted.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def read_volume_windows(spark: SparkSession, output: str) -> DataFrame:
