@@ -19,26 +19,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from ratecraft.llm.fm_index import FmIndex
-from ratecraft.llm.words import alphanumeric, covered, find_words, lower_ascii, slices, text_buffer
+from ratecraft.llm.words import SpanHasher, alphanumeric, covered, find_words, lower_ascii, slices, text_buffer
 from ratecraft.shipping import ship_package
 
 #: Benchmark text searched in one pass; a larger benchmark takes more passes over the same shards.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
 class Phrases:
-    """Windows of benchmark items as symbols: word ``i`` of ``known`` is symbol i + 1."""
+    """Distinct windows of benchmark items: spans of one array of words, where word ``i`` of ``known`` is i + 1."""
 
     known: np.ndarray  #: sorted hashes of all benchmark words
-    windows: np.ndarray  #: distinct windows, filled up with -1 on the left
-    owners: list[np.ndarray]  #: numbers of the items that hold each window
+    symbols: np.ndarray  #: the words of all items, one after another
+    starts: np.ndarray  #: where each window begins
+    ends: np.ndarray
+    owners: np.ndarray  #: numbers of the items that hold each window, window by window
+    owned: np.ndarray  #: where each window's owners begin; one more entry closes the last
     items: list[str | None]
 
-    @property
-    def shortest(self) -> int:
-        return int((self.windows >= 0).sum(axis=1).min())
-
 
 def _words(texts: pa.Array):
     data, offsets = text_buffer(texts)
@@ -47,24 +46,20 @@ def _words(texts: pa.Array):
 
 def phrases(items: pa.Table, size: int) -> Phrases | None:
     """Windows of ``size`` words of every item; a shorter item is one window, one without words none."""
-    texts = items.column("text").combine_chunks()
-    words = _words(texts if isinstance(texts, pa.Array) else pa.array([], pa.string()))
-    if not len(words.hashes):
+    parts = [_words(piece.column("text")) for piece in slices(iter(items.select(["text"]).to_batches()))]
+    if not sum(len(w.hashes) for w in parts):
         return None
-    known, symbols = np.unique(words.hashes, return_inverse=True)
-    rows, owner = [], []
-    for item, (first, end) in enumerate(zip(words.first, words.first[1:])):
-        own = symbols[first:end] + 1
-        if 0 < len(own) < size:
-            rows.append(np.concatenate([np.full(size - len(own), -1), own])[None])
-        elif len(own):
-            rows.append(np.lib.stride_tricks.sliding_window_view(own, size))
-        owner.append(np.full(len(rows[-1]) if len(own) else 0, item))
-    windows, which = np.unique(np.vstack(rows), axis=0, return_inverse=True)
-    owner, which = np.concatenate(owner), which.ravel()
-    order = np.argsort(which, kind="stable")
-    owners = np.split(owner[order], np.cumsum(np.bincount(which))[:-1])
-    return Phrases(known, windows, [np.unique(o) for o in owners], items.column("item_id").to_pylist())
+    hashes, counts = np.concatenate([w.hashes for w in parts]), np.concatenate([w.counts() for w in parts])
+    known, symbols = np.unique(hashes, return_inverse=True)
+    windows = np.where(counts > size, counts - size + 1, np.minimum(counts, 1))
+    owner = np.repeat(np.arange(len(counts)), windows)
+    nth = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+    starts = (np.cumsum(counts) - counts)[owner] + nth
+    ends = starts + np.minimum(counts, size)[owner]
+    _, shown, which = np.unique(SpanHasher(hashes)(starts, ends), return_index=True, return_inverse=True)
+    pairs = np.unique(which * len(counts) + owner)
+    return Phrases(known, (symbols + 1).astype(np.int32), starts[shown].astype(np.int32), ends[shown].astype(np.int32), (pairs % len(counts)).astype(np.int32),
+                   np.searchsorted(pairs // len(counts), np.arange(len(shown) + 1)), items.column("item_id").to_pylist())
 
 
 def search_shard(hashes: np.ndarray, first: np.ndarray, wanted: Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,7 +71,7 @@ def search_shard(hashes: np.ndarray, first: np.ndarray, wanted: Phrases) -> tupl
     edge[1:-1] = (symbols[1:] == 0) | (symbols[:-1] == 0)
     edge[first] = True
     cuts = np.flatnonzero(edge)
-    long = (np.diff(cuts) >= wanted.shortest) & (symbols[cuts[:-1]] > 0) if len(symbols) else np.zeros(0, dtype=bool)
+    long = (np.diff(cuts) >= (wanted.ends - wanted.starts).min()) & (symbols[cuts[:-1]] > 0) if len(symbols) else np.zeros(0, dtype=bool)
     starts, sizes = cuts[:-1][long], np.diff(cuts)[long]
     if not len(starts):
         return nothing, nothing, nothing
@@ -86,12 +81,12 @@ def search_shard(hashes: np.ndarray, first: np.ndarray, wanted: Phrases) -> tupl
     text = symbols[np.minimum(origin, len(symbols) - 1)]
     text[begins[1:] - 1] = 0
     index = FmIndex(text)
-    low, high = index.search(wanted.windows)
+    low, high = index.search(wanted.symbols, wanted.starts, wanted.ends)
     found = np.flatnonzero(high > low)
     times = (high - low)[found]
     rows = np.repeat(low[found] - np.concatenate([[0], np.cumsum(times)[:-1]]), times) + np.arange(times.sum())
     window = np.repeat(found, times)
-    return window, origin[index.locate(rows)], (wanted.windows[window] >= 0).sum(axis=1)
+    return window, origin[index.locate(rows)], (wanted.ends - wanted.starts)[window].astype(np.int64)
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
@@ -103,6 +98,10 @@ def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).toArrow()
 
 
+#: Columns that ``find_passages`` adds, or replaces where documents have them.
+ADDED = ("n_words", "hit_spans", "hit_items")
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """``docs`` with n_words, hit_spans and hit_items.
 
@@ -112,8 +111,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Data
     sorted as strings, of items with a window that occurs.  A NULL text, on either side, has no words.
     The passages of an item without an id count in hit_spans; hit_items leaves it out."""
     ship_package()
-    added = ("n_words", "hit_spans", "hit_items")
-    docs = docs.drop(*added)
+    docs = docs.drop(*ADDED)
     spans, strings = ArrayType(ArrayType(IntegerType())), ArrayType(StringType())
     schema = StructType([*docs.schema.fields, StructField("n_words", LongType()), StructField("hit_spans", spans), StructField("hit_items", strings)])
     result = docs.select("*", F.lit(0).cast("long").alias("n_words"), F.array().cast(spans).alias("hit_spans"), F.array().cast(strings).alias("hit_items"))
@@ -147,14 +145,14 @@ def _merge(first: np.ndarray, window: np.ndarray, at: np.ndarray, length: np.nda
         sizes = np.concatenate([length[places], old[:, 1] - old[:, 0]])
         edges = np.diff(np.concatenate([[0], covered(starts, sizes, int(first[d + 1] - first[d])), [0]]).astype(np.int8))
         spans[d] = np.stack([np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)], axis=1).tolist()
-        items[d] = sorted({*items[d], *(wanted.items[i] for w in np.unique(window[places]) for i in wanted.owners[w] if wanted.items[i] is not None)})
+        items[d] = sorted({*items[d], *(wanted.items[i] for w in np.unique(window[places]) for i in wanted.owners[wanted.owned[w]: wanted.owned[w + 1]] if wanted.items[i] is not None)})
     return pa.array(spans, pa.list_(pa.list_(pa.int32()))), pa.array(items, pa.list_(pa.string()))
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """``docs`` with every benchmark passage cut out of its text; other texts stay as they are."""
-    found = find_passages(docs, benchmark, size)
-    place = docs.columns.index("text")
+    found = find_passages(docs.withColumnsRenamed({c: f"__own_{c}" for c in ADDED}), benchmark, size)
+    names, place = docs.columns, docs.columns.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, rows=20_000):
@@ -167,6 +165,6 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Da
                 texts[i] = b"".join([*kept, raw[at:]]).decode()
             columns = piece.columns[:-3]
             columns[place] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays(columns, piece.schema.names[:-3])
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     return found.mapInArrow(cut, docs.schema)

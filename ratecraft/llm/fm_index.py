@@ -54,7 +54,8 @@ class FmIndex:
         stretch = np.searchsorted(ends, np.arange(self.n))
         within = np.arange(self.n) - np.concatenate([[0], ends + 1])[stretch]
         self._kept = (within % SAMPLE_EVERY == 0)[order]
-        self._position = order
+        self._kept_rows = np.flatnonzero(self._kept)
+        self._positions = order[self._kept_rows]
 
     def _descend(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
         for bit, zeros, total in self._levels:
@@ -66,18 +67,20 @@ class FmIndex:
         """How often each symbol stands before each row of the transform."""
         return self._descend(symbols, at) - self._blocks[symbols]
 
-    def search(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows (first, end) of the suffixes that start with each phrase, read from its last symbol back.
 
-        ``phrases`` has one per row, filled up with -1 on the left."""
-        first, end = np.zeros(len(phrases), dtype=np.int64), np.full(len(phrases), self.n, dtype=np.int64)
-        for column in phrases.T[::-1]:
-            going = np.flatnonzero((column >= 0) & (end > first))
-            known = going[column[going] < len(self._blocks)]
-            end[np.setdiff1d(going, known, assume_unique=True)] = 0
-            symbols = column[known]
-            first[known] = self._before[symbols] + self.rank(symbols, first[known])
-            end[known] = self._before[symbols] + self.rank(symbols, end[known])
+        Phrases are spans of one array of ``symbols``."""
+        first, end = np.zeros(len(starts), dtype=np.int64), np.full(len(starts), self.n, dtype=np.int64)
+        back = 1
+        while len(going := np.flatnonzero((ends - back >= starts) & (end > first))):
+            symbol = symbols[ends[going] - back]
+            known = symbol < len(self._blocks)
+            end[going[~known]] = 0
+            going, symbol = going[known], symbol[known]
+            first[going] = self._before[symbol] + self.rank(symbol, first[going])
+            end[going] = self._before[symbol] + self.rank(symbol, end[going])
+            back += 1
         return first, end
 
     def locate(self, rows: np.ndarray) -> np.ndarray:
@@ -89,4 +92,4 @@ class FmIndex:
             rows[walking] = self._before[symbols] + self.rank(symbols, rows[walking])
             steps[walking] += 1
             walking = walking[~self._kept[rows[walking]]]
-        return self._position[rows] + steps
+        return self._positions[np.searchsorted(self._kept_rows, rows)] + steps

@@ -61,11 +61,12 @@ def target_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_0
     return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
 
 
-def weigh(docs: DataFrame, ratios: np.ndarray, seed: int = 0) -> DataFrame:
+def weigh(docs: DataFrame, ratios: np.ndarray, seed: int = 0, evidence: int | None = None) -> DataFrame:
     """doc_id, n_grams, log_weight and sampling_key of every row.
 
-    log_weight is the mean log ratio per n-gram, times at most ``FULL`` of
-    them, so a longer text doesn't weigh more by its length.  The key adds
+    log_weight is the log ratio of the text's probabilities: the sum over its
+    n-grams.  With ``evidence`` it is the mean times at most that many n-grams,
+    for corpora where length alone would decide.  The key adds
     Gumbel noise drawn from a hash of doc_id and text, so reruns agree.  A NULL
     or empty text has no evidence either way and weighs 0."""
     ship_package()
@@ -76,7 +77,7 @@ def weigh(docs: DataFrame, ratios: np.ndarray, seed: int = 0) -> DataFrame:
             n = np.bincount(doc, minlength=piece.num_rows)
             total = np.bincount(doc, ratios[bucket], minlength=piece.num_rows)
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("text_key"), pa.array(n.astype(np.int64)),
-                                              pa.array(total / np.maximum(n, 1) * np.minimum(n, FULL))], ["doc_id", "text_key", "n_grams", "log_weight"])
+                                              pa.array(total if evidence is None else total / np.maximum(n, 1) * np.minimum(n, evidence))], ["doc_id", "text_key", "n_grams", "log_weight"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     weighed = docs.select("doc_id", text_key().alias("text_key"), "text").mapInArrow(
@@ -85,10 +86,6 @@ def weigh(docs: DataFrame, ratios: np.ndarray, seed: int = 0) -> DataFrame:
     return weighed.withColumn("sampling_key", F.col("log_weight") - F.log(-F.log(uniform))).drop("text_key")
 
 
-#: N-grams of a text that count as independent evidence.
-FULL = 200
-
-
 def top_share(scored: DataFrame, key: str, share: float) -> DataFrame:
     """``scored`` with selected: whether a row is among the top ``share`` of all by ``key``.
 
@@ -113,7 +110,7 @@ def top_share(scored: DataFrame, key: str, share: float) -> DataFrame:
     return scored.withColumn("selected", (number >= low) if wanted else F.lit(False))
 
 
-def resample(docs: DataFrame, target: DataFrame, share: float = 0.8, seed: int = 0) -> DataFrame:
+def resample(docs: DataFrame, target: DataFrame, share: float = 0.8, seed: int = 0, evidence: int | None = None) -> DataFrame:
     """``weigh`` of every row of ``docs`` with selected: the sampled ``share`` of all rows."""
     ratios = log_ratios(gram_counts(target), gram_counts(docs))
-    return top_share(weigh(docs, ratios, seed), "sampling_key", share)
+    return top_share(weigh(docs, ratios, seed, evidence), "sampling_key", share)

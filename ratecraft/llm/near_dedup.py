@@ -108,7 +108,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches):
             hashes, first = shingle_sets(piece.column("text"), size)
-            sums = [np.concatenate([[0], np.cumsum(h, dtype=np.uint64)]).astype(np.uint64) for h in (hashes, mix(hashes))]
+            sums = [np.append(np.zeros(1, dtype=np.uint64), np.cumsum(h, dtype=np.uint64)) for h in (hashes, mix(hashes))]
             names = np.stack([s[first[1:]] - s[first[:-1]] for s in sums], axis=1)
             registers = sketch(hashes, first)
             yield pa.RecordBatch.from_arrays(
@@ -230,6 +230,13 @@ def _near_in_cells(table: pa.Table, least: float) -> Iterator[pa.RecordBatch]:
         distance += 1
 
 
+def _texts(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """id and text of each set, from one row, however often that row is repeated."""
+    key = [F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("doc"), "text_key"]
+    single = rows.select(*key, "text").dropDuplicates(["no_id", "doc", "text_key"])
+    return single.join(sets.select("id", *key).hint("shuffle_hash"), ["no_id", "doc", "text_key"]).select("id", "text")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFrame:
     """doc_id, text_key, n_shingles, group_id, component_id and kept for every row of ``docs``.
 
@@ -251,8 +258,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
         every = _bands(sets)
         shared = every.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
         bands = stored(every.join(shared, "band"), "bands")
-        wanted = sets.join(bands.select("id").distinct(), "id").select("id", "doc_id", "text_key").hint("shuffle_hash")
-        texts = stored(join_back(rows, wanted, ["doc_id", "text_key"]).where("id IS NOT NULL").select("id", "text"), "candidate-texts")
+        texts = stored(_texts(rows, sets.join(bands.select("id").distinct(), "id")), "candidate-texts")
         least = least_estimate(percent)
         links = stored(_confirmed(_probable(_hub_pairs(bands), sets, least), texts, size, percent), "hub-links")
         more = stored(_confirmed(_rest_pairs(bands, components(links), sets, least), texts, size, percent), "rest-links")

@@ -8,7 +8,9 @@ Spark conditional expressions.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
+from math import sqrt
 
 import numpy as np
 import pandas as pd
@@ -77,28 +79,42 @@ def _grow(rows: pd.DataFrame, bad: np.ndarray, most_tests: int) -> Rule:
     return rule
 
 
-def _worth(rule: Rule, rows: pd.DataFrame, bad: np.ndarray) -> float:
+def surely_bad(hits: int, covered: int, z: float = 1.64) -> float:
+    """The bad share of what a rule covers, less what chance may have added: the lower end of its Wilson interval."""
+    if not covered:
+        return 0.0
+    share, spread = hits / covered, z * z / covered
+    return (share + spread / 2 - z * sqrt((share * (1 - share) + spread / 4) / covered)) / (1 + spread)
+
+
+def _judged(rule: Rule, rows: pd.DataFrame) -> tuple[float, float]:
+    """(lower bound, share) of bad rows among those that the rule covers."""
     inside = _covered(rule, rows)
-    return (inside & bad).sum() / (inside.sum() + 2)  # as if two more good rows were covered
+    hits = int((inside & rows.bad.to_numpy()).sum())
+    return surely_bad(hits, int(inside.sum())), hits / max(int(inside.sum()), 1)
 
 
-def learn_rules(rows: pd.DataFrame, precision: float = 0.9, most_rules: int = 12, most_tests: int = 4) -> list[Rule]:
+def learn_rules(rows: pd.DataFrame, precision: float = 0.9, most_rules: int = 12, most_tests: int = 4, least: float = 0.6) -> list[Rule]:
     """Rules that cover bad rows, in order.  ``rows`` has the ``MEASURES`` and a boolean ``bad``.
 
-    Two thirds of the rows grow rules, the rest prune and judge them; a rule
-    must reach ``precision`` there.  Without bad rows there are no rules."""
+    Two thirds of the rows grow rules, the rest prune and judge them.  There, a
+    rule's share of bad rows must reach ``precision``, and ``least`` even at the
+    lower end of its confidence interval: five hits without a miss are enough,
+    fewer are not.  Without such rules the list is empty, which is logged."""
     rows = rows.sort_values([*MEASURES, "bad"], kind="stable").reset_index(drop=True)
     held = np.arange(len(rows)) % 3 == 0
     grow, prune = rows[~held].reset_index(drop=True), rows[held].reset_index(drop=True)
     rules: list[Rule] = []
     while len(rules) < most_rules and grow.bad.any():
         rule = _grow(grow, grow.bad.to_numpy(), most_tests)
-        options = [rule[:i] for i in range(len(rule), 0, -1)]
-        rule = max(options, key=lambda r: _worth(r, prune, prune.bad.to_numpy()), default=())
-        if not rule or _worth(rule, prune, prune.bad.to_numpy()) < precision:
+        rule = max((rule[:i] for i in range(len(rule), 0, -1)), key=lambda r: _judged(r, prune), default=())
+        bound, share = _judged(rule, prune) if rule else (0.0, 0.0)
+        if share < precision or bound < least:
             break
         rules.append(rule)
         grow, prune = (part[~_covered(rule, part)].reset_index(drop=True) for part in (grow, prune))
+    if not rules:
+        logging.getLogger(__name__).warning("no quality rule holds up on %d labelled rows, %d of them bad", len(rows), int(rows.bad.sum()))
     return rules
 
 
@@ -120,7 +136,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, **options
     sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows).dropDuplicates(["doc_id"])
     local = sample.toPandas()
     if local.empty:
-        return []
+        return learn_rules(pd.DataFrame(columns=[*MEASURES, "bad"]).astype({"bad": bool}), **options)
     chosen = docs.sparkSession.createDataFrame(local)  # its size is bounded by sample_rows
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
     measured = text_stats(texts).selectExpr("doc_id", *(f"{sql} AS {name}" for name, sql in MEASURES.items())).toPandas()

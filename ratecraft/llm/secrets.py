@@ -12,7 +12,7 @@ All work is done by built-in SQL functions.  Text moves only for unseen blobs.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,7 +43,7 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
     Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----" + _KEY_BODY),
-    Rule("link_login", r"://[^\x00-\x20/:@]{1,100}:[^\x00-\x20/@]{1,200}@"),
+    Rule("link_login", r"://[^\x00-\x20/:@]++:[^\x00-\x20/@]++@"),
 )
 
 
@@ -52,25 +52,49 @@ def rule_version(rules: Sequence[Rule] = RULES) -> str:
     return hashlib.sha256(repr([astuple(r) for r in rules]).encode()).hexdigest()[:16]
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """The results of joining each whole number of an array, from 0 on, to all before it.
+
+    A growing array is copied at each step, so long ones are cut into about as
+    many parts as a part has numbers, and no long array ever grows."""
+
+    def grown(part: Column) -> Column:
+        start = F.struct(F.lit(0).alias("last"), F.array().cast("array<int>").alias("all"))
+        return F.aggregate(part, start, lambda done, x: F.struct(
+            join(done["last"], x).alias("last"), F.concat(done["all"], F.array(join(done["last"], x))).alias("all")), lambda done: done["all"])
+
+    def in_parts(v: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(v))).cast("int")
+        parts = F.transform(F.sequence(F.lit(1), F.size(v), size), lambda at: grown(F.slice(v, at, size)))
+        return _bound(parts, lambda own: _bound(grown(F.transform(own, lambda part: F.element_at(part, -1))), lambda before: F.flatten(
+            F.transform(own, lambda part, i: F.when(i == 0, part).otherwise(
+                _bound(F.get(before, i - 1), lambda ahead: F.transform(part, lambda x: join(ahead, x))))))))
+
+    return _bound(values, lambda v: F.when(F.size(v) <= 16, grown(v)).otherwise(in_parts(v)))
+
+
 def _spans(text: Column, rank: int, rule: Rule) -> Column:
     """Leftmost non-overlapping matches as spans in code points.
 
     The text around the matches, split off by the same pattern, gives the
-    positions: each match starts after all earlier gaps and matches."""
+    positions: each match ends after all gaps and matches up to it."""
     found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     judged = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)) if rule.group else found
     gaps = F.split(text, rule.pattern, -1)
-    lengths = F.zip_with(F.zip_with(found, judged, lambda m, j: F.struct(F.length(m).alias("size"), F.length(j).alias("judged"))),
-                         gaps, lambda m, gap: F.struct(m["size"].alias("size"), m["judged"].alias("judged"), F.length(gap).alias("gap")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
-    def add(done: Column, m: Column) -> Column:
-        begin, end = done["at"] + m["gap"], done["at"] + m["gap"] + m["size"]
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(m["judged"] >= rule.least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+    def placed(matches: Column) -> Column:
+        steps = F.zip_with(F.slice(gaps, F.lit(1), F.size(matches)), matches, lambda gap, m: F.length(gap) + F.length(m))
+        sized = F.zip_with(matches, judged, lambda m, j: F.struct(F.length(m).alias("size"), F.length(j).alias("judged")))
+        spans = F.zip_with(running(steps, lambda a, b: a + b), sized, lambda end, m: F.struct(
+            (end - m["size"]).alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end"), m["judged"].alias("judged")))
+        return F.transform(F.filter(spans, lambda m: m["judged"] >= rule.least), lambda m: F.struct(*(m[c].alias(c) for c in ("start", "rank", "kind", "end"))))
 
-    placed = F.aggregate(F.filter(lengths, lambda m: m["size"].isNotNull()), start, add, lambda done: done["spans"])
-    return F.when(F.regexp_like(text, F.lit(rule.pattern)), placed).otherwise(F.array().cast(f"array<{SPAN}>"))
+    return F.when(F.regexp_like(text, F.lit(rule.pattern)), _bound(found, placed)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def find_spans(text: Column, rules: Sequence[Rule] = RULES) -> Column:
@@ -111,12 +135,28 @@ def findings(spark: SparkSession, path: str, rules: Sequence[Rule] = RULES) -> D
     return mine.groupBy("blob").agg(F.first("spans").alias("spans"))
 
 
-def mask(text: Column, spans: Column, placeholder: str = "[secret]") -> Column:
-    """The text with every stretch covered by spans replaced by one placeholder."""
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+#: Characters of a piece of text; positions inside a long text are counted from the start of their piece.
+PIECE = 4096
 
-    def step(done: Column, s: Column) -> Column:
-        kept = F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit(placeholder))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(s["start"] >= done["at"], kept).otherwise(done["out"]).alias("out"))
 
-    return F.aggregate(spans, begin, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+def mask(text: Column, spans: Column, placeholder: str = "[secret]") -> Column:
+    """The text with every stretch covered by spans replaced by one placeholder.
+
+    ``spans`` are in order of their starts, as ``find_spans`` gives them."""
+
+    def between(pieces: Column, start: Column, end: Column) -> Column:
+        first, last = F.floor(start / PIECE).cast("int"), F.floor(end / PIECE).cast("int")
+        inside = F.substring(F.get(pieces, first), start % PIECE + 1, end - start)
+        across = F.concat(F.substring(F.get(pieces, first), start % PIECE + 1, F.lit(PIECE)), F.array_join(F.slice(pieces, first + 2, last - first - 1), ""),
+                          F.coalesce(F.substring(F.get(pieces, last), F.lit(1), end % PIECE), F.lit("")))
+        return F.coalesce(F.when(first == last, inside).otherwise(across), F.lit(""))
+
+    def masked(ends: Column) -> Column:
+        # Up to a span's start, the text is kept from the furthest end of the spans before it.
+        before = F.concat(F.array(F.lit(0)), ends)
+        starts = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.greatest(F.length(text), F.element_at(ends, -1))))
+        kept = F.filter(F.zip_with(before, starts, lambda a, b: F.struct(a.alias("start"), b.alias("end"))), lambda k: k["start"] <= k["end"])
+        pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+        return _bound(pieces, lambda p: F.array_join(F.transform(kept, lambda k: between(p, k["start"], k["end"])), placeholder))
+
+    return F.when(F.size(spans) > 0, _bound(running(F.transform(spans, lambda s: s["end"]), F.greatest), masked)).otherwise(text)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,20 +69,33 @@ def learn_templates(shapes: DataFrame, z: float = 3.0, smoothing: float = 5.0, r
     segment stays when its blocked share lies more than ``z`` standard errors
     from that of all pages under the same parent; a segment without labels
     joins the wildcard.  ``smoothing`` is the weight, in pages, of the blocked
-    share over all hosts.  The loop runs once per level of the deepest path."""
-    depth = shapes.agg(F.max(F.size("shape"))).first()[0] or 0
-    tree = shapes.withColumn("template", F.array().cast("array<string>"))
-    for level in range(depth):
-        tree = tree.withColumn("__segment", F.get("shape", F.lit(level)))
-        branches = tree.groupBy("host", "template", "__segment").agg(F.sum("labelled").alias("__n"), F.sum("blocked").alias("__bad"))
-        parents = branches.groupBy("host", "template").agg(F.sum("__n").alias("__all"), F.sum("__bad").alias("__all_bad"))
-        judged = join_back(branches, parents, ["host", "template"])
-        # One page of each verdict is added so that pure branches have a standard error too.
-        share = (F.col("__all_bad") + 1) / (F.col("__all") + 2)
-        apart = F.abs(F.col("__bad") - F.col("__n") * share) > z * F.sqrt(F.col("__n") * share * (1 - share))
-        kept = judged.select("host", "template", "__segment", F.when(apart, F.col("__segment")).otherwise("*").alias("__next"))
-        grown = F.when(F.col("__segment").isNull(), F.col("template")).otherwise(F.concat("template", F.array("__next")))
-        tree = stored(join_back(tree, kept, ["host", "template", "__segment"]).withColumn("template", grown).drop("__segment", "__next"), "url-tree")
+    share over all hosts.
+
+    Levels are judged one after the other, but only below parents whose labels
+    are mixed and many enough for some segment to stay.  Below all others every
+    segment becomes a wildcard at once, so long paths cost nothing extra."""
+    node = ["host", "template"]
+    # One page of each verdict is added so that pure branches have a standard error too.
+    share = (F.col("__bad") + 1) / (F.col("__n") + 2)
+    # Nothing lies further from the share than a segment with all blocked labels, or with all others.
+    settled = F.greatest(F.col("__bad") * (1 - share) / share, (F.col("__n") - F.col("__bad")) * share / (1 - share)) <= z * z
+    left, done, level = shapes.withColumn("template", F.array().cast("array<string>")), [], 0
+    while True:
+        parents = left.groupBy(*node).agg(F.sum("labelled").alias("__n"), F.sum("blocked").alias("__bad"))
+        parents = parents.select(*node, settled.alias("__settled"), share.alias("__share"))
+        tree = stored(join_back(left, parents, node), "url-tree")
+        ends = F.col("__settled") | (F.size("shape") <= level)
+        rest = F.array_repeat(F.lit("*"), F.size("shape") - level)
+        done.append(tree.where(ends).withColumn("template", F.concat("template", rest)).select(*shapes.columns, "template"))
+        left = tree.where(~ends).withColumn("__segment", F.get("shape", F.lit(level)))
+        if left.isEmpty():
+            break
+        branches = left.groupBy(*node, "__segment").agg(F.sum("labelled").alias("__n"), F.sum("blocked").alias("__bad"), F.first("__share").alias("__share"))
+        apart = F.abs(F.col("__bad") - F.col("__n") * F.col("__share")) > z * F.sqrt(F.col("__n") * F.col("__share") * (1 - F.col("__share")))
+        kept = branches.select(*node, "__segment", F.when(apart, F.col("__segment")).otherwise("*").alias("__next"))
+        left = join_back(left, kept, [*node, "__segment"]).select(*shapes.columns, F.concat("template", F.array("__next")).alias("template"))
+        level += 1
+    tree = reduce(DataFrame.unionByName, done)
     overall = shapes.agg(((F.sum("blocked") + 1) / (F.sum("labelled") + 2)).alias("share")).first()[0]
     sums = tree.groupBy("host", "template").agg(F.sum("labelled").alias("__n"), F.sum("blocked").alias("__bad"))
     purity = (F.col("__bad") + smoothing * F.lit(0.5 if overall is None else overall)) / (F.col("__n") + smoothing)
