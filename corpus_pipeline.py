@@ -46,7 +46,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     ledger = scratch_path(spark, "secret-ledger")
     secrets.scan_new(docs.select(F.col("doc_id").alias("key"), F.col("text").alias("content")), ledger)
     found = secrets.findings(spark, ledger).withColumnRenamed("spans", "__spans")
-    rows = join_back(docs.withColumn("blob", secrets.blob(F.col("text"))), found, ["blob"])
+    found = found.withColumnRenamed("blob", "__blob")
+    rows = join_back(docs.withColumn("__blob", secrets.blob(F.col("text"))), found, ["__blob"])
     masked = F.when(F.col("__spans").isNull(), F.col("text")).otherwise(secrets.mask(F.col("text"), F.col("__spans")))
     return rows.withColumn("text", masked).select(docs.columns)
 
