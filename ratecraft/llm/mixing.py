@@ -74,35 +74,41 @@ def queue(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
         "doc_id", "text_key", "source", "size", "source_size", "target", (F.col("__ahead") + F.coalesce(inside, F.lit(0))).alias("before"))
 
 
-def sent(pass_number: int) -> Column:
-    """Words of a document that its source sends before virtual time 1, in one pass over the queue."""
-    left = F.round("target").cast("long") - F.col("source_size") * pass_number - F.col("before")
-    return F.greatest(F.lit(0).cast("long"), F.least(F.col("size"), left))
-
-
 def taken(places: DataFrame, repeats: int = 2) -> DataFrame:
-    """``places`` of ``queue`` with taken: the words that the mix takes, repeats counted."""
-    return places.withColumn("taken", sum((sent(i) for i in range(1, repeats)), sent(0)))
+    """``places`` of ``queue`` with sent, the uses that the mix takes (pass n, words, finish), and taken, their words together.
+
+    In the order of finish times, the uses that end by virtual time 1 are taken
+    whole.  The budget ends there: each source is then at one document, which
+    keeps the words sent so far, so every source has sent exactly its target."""
+    uses = []
+    for n in range(repeats):
+        end = F.col("before") + F.col("source_size") * n + F.col("size")
+        over = F.greatest(end - F.round("target").cast("long"), F.lit(0).cast("long"))  # words after virtual time 1
+        uses.append(F.struct(F.lit(n).alias("n"), (F.col("size") - over).alias("words"), (end / F.nullif("target", F.lit(0.0))).alias("finish")))
+    return places.withColumn("sent", F.filter(F.array(*uses), lambda u: u["words"] > 0)).withColumn(
+        "taken", F.aggregate("sent", F.lit(0).cast("long"), lambda words, u: words + u["words"]))
 
 
 def mix(docs: DataFrame, repeats: int = 2, **options) -> DataFrame:
     """The mixed corpus: ``docs`` rows in order of virtual finish time.
 
     Adds pass_number (0 for a document's first use), finish_time and
-    taken_words.  A document used twice gives two rows.  Where the budget ends
-    inside a document, its text keeps the words taken, joined by one space.
-    Documents without words carry nothing and are left out."""
-    places = queue(docs, repeats=repeats, **options)
-    uses = F.array(*(F.struct(F.lit(i).alias("n"), sent(i).alias("words")) for i in range(repeats)))
-    served = (places.where(sent(0) > 0).dropDuplicates(["doc_id", "text_key"])
-              .select("doc_id", "text_key", F.filter(F.transform(uses, lambda u: F.struct(
-                  u["n"].alias("n"), u["words"].alias("words"), "size",
-                  ((F.col("before") + F.col("source_size") * u["n"] + F.col("size")) / F.col("target")).alias("finish"))),
-                  lambda u: u["words"] > 0).alias("__uses")))
-    joined = join_back(docs.withColumn("text_key", text_key()), served, ["doc_id", "text_key"]).drop("text_key")
-    rows = joined.select("*", F.explode("__uses").alias("__use")).drop("__uses")
+    taken_words, in place of columns with these names.  A document used twice
+    gives two rows.  Where the budget ends inside a document, its text keeps the
+    words taken, joined by one space.  Documents without words carry nothing
+    and are left out.  Each copy of a repeated row has a place of its own."""
+    places = stored(taken(queue(docs, repeats=repeats, **options), repeats), "mix-queue")
+    keys = ["doc_id", "__text_key"]
+    served = places.select("doc_id", F.col("text_key").alias("__text_key"), "size", F.col("sent").alias("__sent"))
+    keyed = docs.withColumn("__text_key", text_key())
+    if not served.groupBy(*keys).count().where("count > 1").isEmpty():
+        copy = F.row_number().over(Window.partitionBy(*keys).orderBy("__text_key"))
+        served, keyed, keys = served.withColumn("__copy", copy), keyed.withColumn("__copy", copy), [*keys, "__copy"]
+    own = [c for c in docs.columns if c not in ("pass_number", "finish_time", "taken_words")]
+    uses = F.transform("__sent", lambda u: F.struct("size", u["n"].alias("n"), u["words"].alias("words"), u["finish"].alias("finish")))
+    served = served.where(F.size("__sent") > 0).select(*keys, uses.alias("__uses"))
+    rows = join_back(keyed, served, keys).select(*own, F.explode("__uses").alias("__use"))
     cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("__use.words").cast("int")), " ")
     text = F.when(F.col("__use.words") < F.col("__use.size"), cut).otherwise(F.col("text"))
-    return rows.select(*(text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns),
-                       F.col("__use.n").alias("pass_number"), F.col("__use.finish").alias("finish_time"),
-                       F.col("__use.words").alias("taken_words")).orderBy("finish_time", "doc_id")
+    return rows.select(*(text.alias("text") if c == "text" else F.col(f"`{c}`") for c in own), F.col("__use.n").alias("pass_number"),
+                       F.col("__use.finish").alias("finish_time"), F.col("__use.words").alias("taken_words")).orderBy("finish_time", "doc_id")
