@@ -67,7 +67,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the folder's documents."""
+    """All stages over the folder's documents.
+
+    Parquet keeps no order, so a trainer reads the result sorted by ``finish_time``."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), f"corpus-{name}")
