@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.loans import FEATURE_KEY
 from ratecraft.operators.attribution import explain
+from ratecraft.operators.calibration import calibration, prediction_ranges
 from ratecraft.operators.features import feature_table
 from ratecraft.operators.model_tools import score_unseen, split_counts, train_tree_ensemble, validate_trees
 from ratecraft.operators.monitoring import compare_errors, feature_importance
@@ -54,6 +55,20 @@ def feature_attribution_job(spark: SparkSession, folder: str) -> DataFrame:
         *FEATURE_KEY, "pred_int_rate", "base_rate", *(f"{f}_share" for f in trees.features))
 
 
+def calibrated_rates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The model's systematic error corrected: store, per prediction seen, the rate to quote instead."""
+    loans, target = loan_foundation(spark, folder), f"{run_database(spark, 'calibration')}.rate_correction"
+    overwrite_table(calibration(score(feature_table(loans), model(spark, folder)), actuals_rows(loans)), target)
+    return spark.table(target)
+
+
+def prediction_intervals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each prediction with the range that holds the actual rate nine times in ten, judged on other loans."""
+    loans = loan_foundation(spark, folder)
+    scored = stored(score(feature_table(loans), model(spark, folder)).select(*FEATURE_KEY, "pred_int_rate"), "predictions")
+    return prediction_ranges(scored, actuals_rows(loans))
+
+
 def model_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per sub-grade, the stored model's error beside a new one's on loans it hasn't seen.
 

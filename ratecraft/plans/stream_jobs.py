@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratecraft.plans.jobs import model
+from ratecraft.streaming.alarms import read_shift_alarms, stream_shift_alarms
 from ratecraft.streaming.requests import (
     read_dedup_output,
     read_volume_windows,
@@ -40,3 +41,10 @@ def request_volume_windows_job(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = scratch_path(spark, "volume_windows"), scratch_path(spark, "volume_windows_ckpt")
     stream_volume_windows(_requests(spark, folder), out, ckpt)
     return read_volume_windows(spark, out)
+
+
+def request_shift_alarm_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Alarms for clients whose live predictions drifted from their usual level."""
+    out = scratch_path(spark, "shift_alarms")
+    stream_shift_alarms(_requests(spark, folder), model(spark, folder), out, scratch_path(spark, "shift_alarms_ckpt"))
+    return read_shift_alarms(spark, out)
