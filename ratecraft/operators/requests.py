@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.functions.numeric import debt_income_ratio
@@ -10,6 +10,7 @@ from ratecraft.functions.time import utc_date
 from ratecraft.loans import FEATURES
 from ratecraft.operators.scoring import TreeEnsemble, score
 from ratecraft.sources.requests import json_records
+from ratecraft.workspace import stored
 
 REQUEST_SCORE_COLUMNS = ("request_id", "client_id", "received_at", "pred_int_rate",
                          "prediction_text", "error")
@@ -97,6 +98,28 @@ def ratio_skew(requests: DataFrame) -> DataFrame:
         F.count_if(F.col("expected") != F.col("stated")).alias("differing"))
 
 
+def beside_known_rates(requests: DataFrame, model: TreeEnsemble, rates: DataFrame) -> DataFrame:
+    """Each valid request's prediction beside the mean rate of like loans known when it was sent.
+
+    ``rates`` holds ``loans`` and their ``actual_rate`` per ``drop_date``, ``term`` and
+    ``cc_rating``.  Loans are like a request if they agree in the last two; NULL agrees
+    with nothing.  Of these, only the latest drop before the UTC day of ``sent_at``
+    counts, so a later drop never changes an earlier request's row.  Each request id
+    counts once, by its first copy.
+
+    A drop's rates hold until the next one with like loans, so every request meets
+    one row of ``rates`` at most."""
+    later = F.lead("drop_date").over(Window.partitionBy("term", "cc_rating").orderBy("drop_date"))
+    # One row per date and kind of loan; stored, so that Spark sees how small it is.
+    periods = stored(rates.withColumn("next_drop", later), "known-rates").withColumnsRenamed({"term": "like_term", "cc_rating": "like_rating"})
+    valid = json_records(first_copies(requests), keep=("request_id", "sent_at")).where("error IS NULL")
+    day = utc_date("sent_at")
+    known = ((F.col("term") == F.col("like_term")) & (F.col("cc_rating") == F.col("like_rating")) & (F.col("drop_date") < day)
+             & (F.col("next_drop").isNull() | (F.col("next_drop") >= day)))
+    return score(valid, model).join(periods, known, "left").select(
+        "request_id", "sent_at", "pred_int_rate", "drop_date", F.coalesce("loans", F.lit(0)).alias("loans"), "actual_rate")
+
+
 def request_features_json(features: DataFrame) -> DataFrame:
     """Build a JSON request body from feature columns (NULL as ``null``)."""
     body = F.to_json(F.struct(*[F.col(f).cast("double").alias(f) for f in FEATURES]),

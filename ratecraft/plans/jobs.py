@@ -19,6 +19,7 @@ from ratecraft.functions.numeric import credit_rating, debt_income_ratio, safe_n
 from ratecraft.loans import FEATURE_KEY, FEATURES, INDICATORS, INPUT_SNAPSHOT_COLUMNS, SUMMARY_LOG_COLUMNS
 from ratecraft.operators import monitoring as mon
 from ratecraft.operators import quality
+from ratecraft.operators.feature_upkeep import apply_difference, current_features
 from ratecraft.operators.features import feature_table, home_indicators, purpose_indicators
 from ratecraft.operators.prepare import (
     actuals_rows,
@@ -54,6 +55,7 @@ from ratecraft.workspace import run_database, scratch_path, stored
 
 RUN_DATE = dt.date(2024, 1, 1)
 NEXT_DATE = dt.date(2024, 1, 2)
+LAST_DATE = dt.date(2024, 1, 3)
 
 
 # --------------------------------------------------------------------- inputs
@@ -165,6 +167,15 @@ def collapsed_duplicate_features_job(spark: SparkSession, folder: str) -> DataFr
     return ft.where(cond)
 
 
+def feature_table_upkeep_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored feature table kept current while loans_a arrives, then loans_b, and loans_a is withdrawn again."""
+    table = f"{run_database(spark, 'feature_upkeep')}.features"
+    apply_difference(spark, table, RUN_DATE, added=loans_a(spark, folder))
+    apply_difference(spark, table, NEXT_DATE, added=loans_b(spark, folder))
+    apply_difference(spark, table, LAST_DATE, removed=loans_a(spark, folder))
+    return current_features(spark, table)
+
+
 def feature_missing_rates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Share of NULL values per model feature over the feature table."""
     return mon.feature_missing_rates(feature_table(loan_foundation(spark, folder)), FEATURES)

@@ -2,15 +2,18 @@
 
 import csv
 import datetime as dt
+import json
 import os
 
 import pytest
 from pyspark.sql import Row
 
-from ratecraft.loans import MODEL_NODE_SCHEMA, RAW_COLUMNS
+from ratecraft.loans import FEATURES, MODEL_NODE_SCHEMA, RAW_COLUMNS
+from ratecraft.operators.requests import beside_known_rates
 from ratecraft.operators.scoring import load_tree_ensemble
-from ratecraft.plans.applications import merge_drops
+from ratecraft.plans.applications import merge_drops, rates_by_drop
 from ratecraft.plans.pipelines import LoanTables, backfill
+from ratecraft.streaming.requests import REQUEST_SCHEMA
 from ratecraft.workspace import run_database
 
 USUAL = {"loan_amnt": "1000", "term": " 36 months", "annual_inc": "50000", "sub_grade": "B2", "home_ownership": "RENT", "purpose": "car"}
@@ -62,3 +65,25 @@ def test_backfill_goes_on_after_a_bad_drop(spark, drops):
     assert got[0].annual_inc_average == 50000 and got[0].term_missing_rate == 0.0 and got[1].term_missing_rate is None
     assert {r.run_date.day for r in spark.table(tables.prediction_snapshot).collect()} == {1, 3}
     assert spark.table(tables.performance_log).count() == 2
+
+
+def test_requests_beside_rates_known_before(spark, drops):
+    write_drop(drops, "in/dt=2024-01-04/a.csv", [USUAL | {"id": "7", "int_rate": "20"}, USUAL | {"id": "8", "int_rate": "", "sub_grade": "A1"}])
+    rates = rates_by_drop(spark, drops, "in")
+    # 2024-01-01: 10 and 12; 2024-01-02: the newest good record of id 1.  " 36 months" is trimmed, so the term is 36.
+    assert sorted(map(tuple, rates.collect())) == [(dt.date(2024, 1, 1), 36.0, 620.0, 2, 11.0), (dt.date(2024, 1, 2), 36.0, 620.0, 1, 11.5),
+                                                   (dt.date(2024, 1, 4), 36.0, 620.0, 1, 20.0)]
+
+    def request(name, day, **features):
+        at = dt.datetime(2024, 1, day, 23, 59)
+        return name, "c", at, at, json.dumps(dict.fromkeys(FEATURES) | {"term": 36, "cc_rating": 620} | features)
+
+    rows = [request("first", 1), request("second", 2), request("third", 3), request("fourth", 4), request("fifth", 5),
+            request("other", 5, cc_rating=710), request("unknown", 5, term=None), request("bad", 5, term="x")]
+    rows.append((*rows[2][:3], dt.datetime(2024, 1, 9), rows[2][4]))  # a resend
+    leaf = load_tree_ensemble(spark.createDataFrame([(0, 0, None, None, None, None, None, 9.5)], MODEL_NODE_SCHEMA))
+    got = beside_known_rates(spark.createDataFrame(rows, REQUEST_SCHEMA), leaf, rates).collect()
+    assert len(got) == 7 and {r.pred_int_rate for r in got} == {10.0}
+    assert {r.request_id: (r.drop_date and r.drop_date.day, r.loans, r.actual_rate) for r in got} == {
+        "first": (None, 0, None), "second": (1, 2, 11.0), "third": (2, 1, 11.5), "fourth": (2, 1, 11.5), "fifth": (4, 1, 20.0),
+        "other": (None, 0, None), "unknown": (None, 0, None)}
