@@ -38,6 +38,7 @@ from ratecraft.operators.requests import (
     validation_report,
 )
 from ratecraft.operators.scoring import leaf_contributions, load_tree_ensemble, score
+from ratecraft.plans.erasure import erase_borrowers
 from ratecraft.plans.pipelines import LoanTables, daily_performance, daily_scoring, foundation
 from ratecraft.sinks.files import read_csv_text, write_csv
 from ratecraft.sinks.tables import (
@@ -519,10 +520,8 @@ def daily_performance_run_job(spark: SparkSession, folder: str) -> DataFrame:
     return daily_performance(spark, loans, tables, RUN_DATE)
 
 
-def mse_history_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Score and monitor 2024-01-01 on loans_a, then 2024-01-02 on both
-    sources; return the performance log."""
-    tables = LoanTables(run_database(spark, "history"))
+def _two_runs(spark: SparkSession, folder: str, tables: LoanTables) -> None:
+    """Score and monitor 2024-01-01 on loans_a, then 2024-01-02 on both sources."""
     m = model(spark, folder)
     day1 = foundation([loans_a(spark, folder)], tables)
     daily_scoring(spark, day1, m, tables, RUN_DATE)
@@ -530,9 +529,23 @@ def mse_history_job(spark: SparkSession, folder: str) -> DataFrame:
     day2 = foundation([loans_a(spark, folder), loans_b(spark, folder)], tables)
     daily_scoring(spark, day2, m, tables, NEXT_DATE)
     daily_performance(spark, day2, tables, NEXT_DATE)
+
+
+def mse_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The performance log after two daily runs."""
+    tables = LoanTables(run_database(spark, "history"))
+    _two_runs(spark, folder, tables)
     return spark.table(tables.performance_log).select("RUNNING_DATE", "VALUE")
 
 
+def erase_borrowers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the borrowers that both sources hold from all that two daily runs have stored."""
+    tables = LoanTables(run_database(spark, "erasure"))
+    _two_runs(spark, folder, tables)
+    both = loans_a(spark, folder).select("member_id").join(loans_b(spark, folder).select("member_id"), "member_id", "left_semi")
+    return erase_borrowers(spark, tables, both)
+
+
 def feature_csv_handoff_job(spark: SparkSession, folder: str) -> DataFrame:
     """Export the feature table as one CSV file and read it back:
     the key as text, the numeric features as doubles, the indicators inferred."""
