@@ -19,6 +19,7 @@ from ratecraft.functions.numeric import credit_rating, debt_income_ratio, safe_n
 from ratecraft.loans import FEATURE_KEY, FEATURES, INDICATORS, INPUT_SNAPSHOT_COLUMNS, SUMMARY_LOG_COLUMNS
 from ratecraft.operators import monitoring as mon
 from ratecraft.operators import quality
+from ratecraft.operators.drift import distribution_distance
 from ratecraft.operators.feature_upkeep import apply_difference, current_features
 from ratecraft.operators.features import feature_table, home_indicators, purpose_indicators
 from ratecraft.operators.prepare import (
@@ -190,6 +191,12 @@ def feature_drift_psi_job(spark: SparkSession, folder: str) -> DataFrame:
     return quality.population_stability(base, current, FEATURES)
 
 
+def feature_drift_distance_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distance per feature between the feature table of loans_a (an
+    earlier date) and that of the foundation (later), and whether it is drift."""
+    return distribution_distance(feature_table(loans_a(spark, folder)), feature_table(loan_foundation(spark, folder)), FEATURES)
+
+
 # ------------------------------------------------------------- union & tables
 
 def union_all_job(spark: SparkSession, folder: str) -> DataFrame:
