@@ -10,8 +10,9 @@ the least hash) chooses.  Equal windows choose the same block, and neighbours
 mostly share one, so a block receives runs of windows, packed as arrays, and
 answers with factors.  Where a phrase stands in so many contexts that its
 windows would crowd a block, each window's own hash chooses instead.  Each shard
-first settles repeats among its own texts, so a passage that stands everywhere
-reaches its block once per shard.
+first settles repeats among its own texts, and a task remembers the crowded
+windows that its earlier shards have sent.  So a passage that stands everywhere
+reaches its block only where a task finds a copy that is earlier than those it knows.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ CELLS = 4
 #: Text bytes that stand for one window when a cell is judged.
 WINDOW_BYTES = 6
 PHRASE = 8
+#: Cells counted, or crowded windows remembered, by a task before it starts afresh.
+HELD = 1 << 18
 
 RUN = np.dtype([("doc", "<i8"), ("start", "<u4"), ("tag", "<u2"), ("size", "u1")])
 FACTOR = np.dtype([("start", "<u4"), ("size", "<u4"), ("source", "<i8"), ("source_start", "<u4")])
@@ -59,11 +62,13 @@ def least_phrase(words: Words, at: np.ndarray, size: int) -> np.ndarray:
 
 def _first_of_equal(keys: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(places, first): places whose key also stands earlier, and where its earliest copy is."""
+    if not len(keys):
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     order = np.argsort(keys, kind="stable")
     same = np.concatenate([[False], keys[order][1:] == keys[order][:-1], [False]])
     some = order[same[1:] | same[:-1]]
     some = some[np.lexsort((start[some], doc[some], keys[some]))]
-    head = np.concatenate([[True], keys[some][1:] != keys[some][:-1]]) if len(some) else np.zeros(0, dtype=bool)
+    head = np.concatenate([[True], keys[some][1:] != keys[some][:-1]])[:len(some)]
     first = some[head][np.cumsum(head) - 1]
     later = (doc[some] != doc[first]) | (start[some] != start[first])
     return some[later], first[later]
@@ -90,26 +95,61 @@ def _cells(phrase: np.ndarray, blocks: int) -> np.ndarray:
     return (mix(phrase) % np.uint64(blocks * CELLS)).astype(np.int64)
 
 
+def _added_up(counts: list[pa.Table]) -> pa.Table:
+    return pa.concat_tables(counts).group_by("cell").aggregate([("n", "sum")]).select(["cell", "n_sum"]).rename_columns(["cell", "n"])
+
+
 def crowded_cells(docs: DataFrame, size: int, blocks: int) -> np.ndarray:
     """Cells whose phrases choose more windows than a block should hold, sorted.  Each task adds up its own counts before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(blocks * CELLS, dtype=np.int64)
+        held: list[pa.Table] = []
         for piece in slices(batches):
             words = find_words(*text_buffer(piece.column("text")), spaces_only())
             at, _ = words.windows(size)
             if len(at):
                 cells, n = np.unique(_cells(least_phrase(words, at, size), blocks), return_counts=True)
-                total[cells] += n
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["cell", "n"])
+                held.append(pa.table({"cell": cells, "n": n}))
+            if sum(t.num_rows for t in held) > HELD:
+                held = [_added_up(held)]
+                if held[0].num_rows > HELD // 2:
+                    yield from held.pop().to_batches()
+        if held:
+            yield from _added_up(held).to_batches()
 
     counts = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     return np.array(sorted(r.cell for r in counts.where(F.col("n") > BLOCK_BYTES // WINDOW_BYTES).collect()), dtype=np.int64)
 
 
-def _index_shard(piece: pa.RecordBatch, size: int, blocks: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Send a shard's windows to their blocks; answer repeats inside the shard at once."""
+class SentWindows:
+    """Crowded windows that a task has sent to their blocks, with the earliest place of each."""
+
+    def __init__(self) -> None:
+        self.keys, self.doc, self.start = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+
+    def settle(self, keys: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(later, source, source_start): which windows follow a copy sent before, and where those copies are.
+
+        ``keys`` are distinct.  The other windows are remembered; a full table starts afresh with them."""
+        at = np.searchsorted(self.keys, keys)
+        known = np.zeros(len(keys), dtype=bool)
+        inside = at < len(self.keys)
+        known[inside] = self.keys[at[inside]] == keys[inside]
+        later, old = known.copy(), at[known]
+        later[known] = (doc[known] > self.doc[old]) | ((doc[known] == self.doc[old]) & (start[known] > self.start[old]))
+        source, source_start = self.doc[at[later]], self.start[at[later]]
+        earlier, new = known & ~later, np.flatnonzero(~known)
+        self.doc[at[earlier]], self.start[at[earlier]] = doc[earlier], start[earlier]
+        if len(self.keys) + len(new) > HELD:
+            self.keys, self.doc, self.start = self.keys[:0], self.doc[:0], self.start[:0]
+            at = np.zeros_like(at)
+        new = new[np.argsort(keys[new])]
+        self.keys, self.doc, self.start = (np.insert(held, at[new], x[new]) for held, x in ((self.keys, keys), (self.doc, doc), (self.start, start)))
+        return later, source, source_start
+
+
+def _index_shard(piece: pa.RecordBatch, size: int, blocks: int, crowded: np.ndarray, sent: SentWindows) -> Iterator[pa.RecordBatch]:
+    """Send a shard's windows to their blocks; answer repeats inside the shard, and of crowded windows sent before, at once."""
     words = find_words(*text_buffer(piece.column("text")), spaces_only())
     at, keys = words.windows(size)
     if not len(at):
@@ -119,26 +159,35 @@ def _index_shard(piece: pa.RecordBatch, size: int, blocks: int, crowded: np.ndar
     tag = piece.column("text_key").to_numpy(zero_copy_only=False)[row].astype(np.uint16)
     phrase = least_phrase(words, at, size)
     places, first = _first_of_equal(keys, doc, start)
-    if len(places):
-        known = _factors(doc[places], tag[places], start[places], doc[first], start[first])
-        yield pa.RecordBatch.from_arrays([pa.array((known.column("doc").to_numpy() % blocks).astype(np.int32)), *known.columns,
-                                          pa.nulls(known.num_rows, pa.binary())], ["block", "doc", "tag", "factors", "windows"])
     new = np.ones(len(at), dtype=bool)
     new[places] = False
-    at, row, keys, phrase, doc, start, tag = (x[new] for x in (at, row, keys, phrase, doc, start, tag))
     cells = _cells(phrase, blocks)
-    block = np.where(np.isin(cells, crowded), (keys % np.uint64(blocks)).astype(np.int64), cells % blocks)
-    edge = np.concatenate([[True], (at[1:] != at[:-1] + 1) | (block[1:] != block[:-1]) | (row[1:] != row[:-1]) | (at[1:] % 128 == 0)])[:len(at)]
+    apart = np.isin(cells, crowded)
+    common = np.flatnonzero(new & apart)
+    common = common[np.unique(keys[common], return_index=True)[1]]
+    later, source, source_start = sent.settle(keys[common], doc[common], start[common])
+    new[common[later]] = False
+    places, source, source_start = (np.concatenate(x) for x in ((places, common[later]), (doc[first], source), (start[first], source_start)))
+    if len(places):
+        known = _factors(doc[places], tag[places], start[places], source, source_start)
+        yield pa.RecordBatch.from_arrays([pa.array((known.column("doc").to_numpy() % blocks).astype(np.int32)), *known.columns,
+                                          pa.nulls(known.num_rows, pa.binary())], ["block", "doc", "tag", "factors", "windows"])
+    at, row, keys, cells, apart, doc, start, tag = (x[new] for x in (at, row, keys, cells, apart, doc, start, tag))
+    if not len(at):
+        return
+    block = np.where(apart, (keys % np.uint64(blocks)).astype(np.int64), cells % blocks)
+    edge = np.concatenate([[True], (at[1:] != at[:-1] + 1) | (block[1:] != block[:-1]) | (row[1:] != row[:-1]) | (at[1:] % 128 == 0)])
     heads = np.flatnonzero(edge)
     runs = np.zeros(len(heads), dtype=RUN)
     runs["doc"], runs["start"], runs["tag"] = doc[heads], start[heads], tag[heads]
     runs["size"] = np.diff(np.append(heads, len(at)))
     order, window_order = np.argsort(block[heads], kind="stable"), np.argsort(block, kind="stable")
-    run_ends, window_ends = (np.cumsum(np.bincount(b, minlength=blocks)) for b in (block[heads], block))
     runs, keys = runs[order], keys[window_order]
-    used = np.flatnonzero(np.diff(run_ends, prepend=0))
-    packed = [np.uint32(run_ends[b] - (run_ends[b - 1] if b else 0)).tobytes() + runs[(run_ends[b - 1] if b else 0): run_ends[b]].tobytes()
-              + keys[(window_ends[b - 1] if b else 0): window_ends[b]].tobytes() for b in used]
+    # Only the blocks present count, so a shard costs the same however many blocks there are.
+    used, run_at = np.unique(block[heads][order], return_index=True)
+    run_at, window_at = np.append(run_at, len(runs)), np.append(np.unique(block[window_order], return_index=True)[1], len(keys))
+    packed = [np.uint32(run_at[i + 1] - run_at[i]).tobytes() + runs[run_at[i]: run_at[i + 1]].tobytes() + keys[window_at[i]: window_at[i + 1]].tobytes()
+              for i in range(len(used))]
     none = pa.nulls(len(used))
     yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), none.cast(pa.int64()), none.cast(pa.int32()), none.cast(pa.binary()),
                                       pa.array(packed, pa.binary())], ["block", "doc", "tag", "factors", "windows"])
@@ -189,8 +238,9 @@ def find_copies(docs: DataFrame, size: int = 20) -> DataFrame:
     crowded = crowded_cells(docs, size, blocks)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = SentWindows()
         for piece in slices(batches):
-            yield from _index_shard(piece, size, blocks, crowded)
+            yield from _index_shard(piece, size, blocks, crowded, sent)
 
     keyed = docs.select("doc_id", "text", text_key().alias("text_key"))
     sent = keyed.mapInArrow(index, "block int, doc long, tag int, factors binary, windows binary")

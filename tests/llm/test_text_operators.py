@@ -81,12 +81,38 @@ def test_a_common_phrase_is_split_over_blocks(monkeypatch, spark):
     docs, blocks = spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 60
     crowded = substring_dedup.crowded_cells(docs, 20, blocks)
     piece = pa.RecordBatch.from_arrays([pa.array([d for d, _ in rows]), pa.array([t for _, t in rows]), pa.array([0] * len(rows))], ["doc_id", "text", "text_key"])
-    sizes = [len(w) for batch in substring_dedup._index_shard(piece, 20, blocks, crowded) for w in batch.column("windows").to_pylist() if w]
+    sizes = [len(w) for batch in substring_dedup._index_shard(piece, 20, blocks, crowded, substring_dedup.SentWindows()) for w in batch.column("windows").to_pylist() if w]
     assert len(crowded) == 1 and max(sizes) < sum(sizes) / 10
     found = substring_dedup.remove_copies(docs)
     assert {r.doc_id: (r.n_words, r.n_removed, sha(r.kept_text)) for r in found.collect()} == copies(rows)
 
 
+@pytest.mark.parametrize("held", [1 << 18, 40])
+def test_common_windows_reach_their_blocks_once_a_task(monkeypatch, held):
+    monkeypatch.setattr(substring_dedup, "HELD", held)
+    import numpy as np
+    rng, sent, first = np.random.default_rng(4), substring_dedup.SentWindows(), {}
+    for _ in range(60):
+        keys = rng.choice(60, 20, replace=False).astype(np.uint64)
+        doc, start = rng.integers(0, 50, 20), rng.integers(0, 9, 20)
+        later, source, source_start = sent.settle(keys, doc, start)
+        copies_before = zip(keys[later], doc[later], start[later], source, source_start)
+        assert all((d, s) in first[k] and (d, s) < (own, at) for k, own, at, d, s in copies_before)
+        if held > 60:
+            assert all((own, at) <= min(first.get(k, [(own, at)])) for k, own, at in zip(keys[~later], doc[~later], start[~later]))
+        for k, d, s in zip(keys, doc, start):
+            first.setdefault(k, []).append((d, s))
+
+
+def test_a_passage_in_every_text_over_many_slices(monkeypatch, spark):
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 2_000)
+    monkeypatch.setattr("ratecraft.llm.words.slices.__defaults__", ("text", 3_000, 1000))
+    passage = " ".join(f"shared{i}" for i in range(30))
+    rows = [(i * 37 % 1000, f"own{i} {passage} end{i % 7} {passage}") for i in range(1000)]
+    found = substring_dedup.remove_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert {r.doc_id: (r.n_words, r.n_removed, sha(r.kept_text)) for r in found.collect()} == copies(rows)
+
+
 def test_near_duplicates(monkeypatch, rows, docs):
     monkeypatch.setattr(near_dedup, "BLOCK", 7)  # so that a band is compared in several blocks
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_dedup.near_duplicates(docs).collect()}
