@@ -108,7 +108,9 @@ def beside_known_rates(requests: DataFrame, model: TreeEnsemble, rates: DataFram
     counts once, by its first copy.
 
     A drop's rates hold until the next one with like loans, so every request meets
-    one row of ``rates`` at most."""
+    one row of ``rates`` at most.  Predictions are stored before they meet the rates:
+    Spark would otherwise plan the join from all checks of the request bodies, which
+    takes gigabytes on the driver."""
     later = F.lead("drop_date").over(Window.partitionBy("term", "cc_rating").orderBy("drop_date"))
     # One row per date and kind of loan; stored, so that Spark sees how small it is.
     periods = stored(rates.withColumn("next_drop", later), "known-rates").withColumnsRenamed({"term": "like_term", "cc_rating": "like_rating"})
@@ -116,7 +118,8 @@ def beside_known_rates(requests: DataFrame, model: TreeEnsemble, rates: DataFram
     day = utc_date("sent_at")
     known = ((F.col("term") == F.col("like_term")) & (F.col("cc_rating") == F.col("like_rating")) & (F.col("drop_date") < day)
              & (F.col("next_drop").isNull() | (F.col("next_drop") >= day)))
-    return score(valid, model).join(periods, known, "left").select(
+    scored = stored(score(valid, model).select("request_id", "sent_at", "term", "cc_rating", "pred_int_rate"), "scored-requests")
+    return scored.join(periods, known, "left").select(
         "request_id", "sent_at", "pred_int_rate", "drop_date", F.coalesce("loans", F.lit(0)).alias("loans"), "actual_rate")
 
 
