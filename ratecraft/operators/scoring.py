@@ -8,15 +8,20 @@ are added to a base score.
 
 The node table is small and of bounded size (checked before it is collected),
 so it is packed into NumPy arrays on the driver and shipped with the task
-closure.  Scoring runs in ``mapInArrow``: each Arrow batch is walked for all
+closure.  Scoring runs in ``mapInArrow``: each Arrow batch is scored for all
 trees at once with vectorised NumPy indexing, and every other column passes
 through untouched, so there is no shuffle and no per-row Python.
+
+A feature's value rules out some leaves of each tree, whatever the other values
+are.  These are worked out once per model for every range between thresholds, as
+one bit per leaf, so a row takes one lookup per feature instead of one per split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +36,36 @@ from ratecraft.shipping import ship_package
 MAX_MODEL_NODES = 2_000_000
 
 
+# Trees with more leaves than bits, and models whose leaf bits would take more bytes, are walked split by split.
+LEAF_BITS = 64
+MAX_LEAF_BIT_BYTES = 64_000_000
+# Rows scored at once; what they need fits the processor's cache.
+BLOCK = 512
+
+
 class InvalidModel(ValueError):
     """The node table does not describe walkable trees."""
 
 
+@dataclass(frozen=True)
+class LeafBits:
+    """The leaves of each tree that a feature's value leaves open, one bit per leaf."""
+
+    leaves: np.ndarray  #: node position of each leaf, LEAF_BITS places per tree
+    whole: np.ndarray  #: all leaves of each tree
+    tests: list[tuple[int, np.ndarray, np.ndarray]]  #: feature, its thresholds, and open leaves per range (the last row: missing) and tree
+
+    def reached(self, x: np.ndarray) -> np.ndarray:
+        """Node position of the leaf reached per row and tree."""
+        still_open = np.broadcast_to(self.whole, (len(x), len(self.whole))).copy()
+        for f, thresholds, kept in self.tests:
+            value = x[:, f]
+            still_open &= kept[np.where(np.isnan(value), len(kept) - 1, np.searchsorted(thresholds, value, side="right"))]
+        # One bit is left; the number of bits below it is its place.
+        place = np.bitwise_count(still_open - np.uint64(1)) + np.arange(len(self.whole)) * LEAF_BITS
+        return self.leaves[place]
+
+
 @dataclass(frozen=True)
 class TreeEnsemble:
     """A node table packed into flat arrays indexed by global node position.
@@ -61,10 +92,63 @@ class TreeEnsemble:
     def dead(self) -> int:
         return len(self.leaf) - 1
 
+    @cached_property
+    def leaf_bits(self) -> LeafBits | None:
+        """Open leaves per feature value; None if a tree is too large or runs in a cycle."""
+        trees = len(self.roots)
+        used = [f for f in range(len(self.features)) if (self.feature_index == f).any()]
+        thresholds = {f: np.unique(self.threshold[(self.feature_index == f) & ~np.isnan(self.threshold)]) for f in used}
+        if sum(len(t) + 2 for t in thresholds.values()) * trees * 8 > MAX_LEAF_BIT_BYTES:
+            return None
+        every = 2**LEAF_BITS - 1
+        kept = {f: np.full((len(t) + 2, trees), every, dtype=np.uint64) for f, t in thresholds.items()}
+        leaves, whole = np.full((trees, LEAF_BITS), self.dead, dtype=np.int32), np.zeros(trees, dtype=np.uint64)
+
+        def visit(tree: int, node: int, depth: int, found: list[int]) -> int:
+            """Bits of the leaves below ``node``, which are added to ``found``."""
+            f = int(self.feature_index[node])
+            if f < 0:
+                found.append(node)
+            if depth > LEAF_BITS or len(found) > LEAF_BITS:
+                raise OverflowError
+            if f < 0:
+                return 1 << (len(found) - 1)
+            yes, no, missing = int(self.yes[node]), int(self.no[node]), int(self.missing[node])
+            if f == len(self.features):  # a split without a feature sees no value
+                return visit(tree, missing, depth + 1, found)
+            below = {child: visit(tree, child, depth + 1, found) for child in dict.fromkeys((yes, no, missing))}
+            bits = sum(below.values())
+            t = self.threshold[node]
+            # Nothing is below an absent threshold.
+            first_no = 0 if np.isnan(t) else int(np.searchsorted(thresholds[f], t)) + 1
+            for rows, child in ((slice(0, first_no), yes), (slice(first_no, -1), no), (slice(-1, None), missing)):
+                kept[f][rows, tree] &= np.uint64(every & ~bits | below[child])
+            return bits
+
+        for tree, root in enumerate(self.roots):
+            found: list[int] = []
+            try:
+                whole[tree] = visit(tree, int(root), 0, found)
+            except OverflowError:
+                return None
+            leaves[tree, :len(found)] = found
+        return LeafBits(leaves.ravel(), whole, [(f, thresholds[f], kept[f]) for f in used])
+
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Score a float32 matrix (rows x features).  Returns the float32
         predictions (NaN where a walk met a dead end) and the global leaf
         index reached per row and tree."""
+        node = np.empty((len(x), len(self.roots)), dtype=np.int32)
+        total = np.empty(len(x), dtype=np.float32)
+        reached = self.leaf_bits.reached if self.leaf_bits else self.walk
+        for at in range(0, len(x), BLOCK):
+            rows = slice(at, at + BLOCK)
+            node[rows] = reached(x[rows])
+            total[rows] = self.leaf[node[rows]].astype(np.float64).sum(axis=1) + self.base_score
+        return total, node
+
+    def walk(self, x: np.ndarray) -> np.ndarray:
+        """Global index of the leaf reached per row and tree, split by split."""
         n = x.shape[0]
         x = np.concatenate([x, np.full((n, 1), np.nan, dtype=np.float32)], axis=1)
         node = np.broadcast_to(self.roots, (n, len(self.roots))).copy()
@@ -78,9 +162,7 @@ class TreeEnsemble:
             nxt = np.where(np.isnan(val), self.missing[node],
                            np.where(val < self.threshold[node], self.yes[node], self.no[node]))
             node = np.where(active, nxt, node)
-        node = np.where(self.feature_index[node] >= 0, self.dead, node)  # walked in a cycle
-        total = self.leaf[node].astype(np.float64).sum(axis=1) + self.base_score
-        return total.astype(np.float32), node
+        return np.where(self.feature_index[node] >= 0, self.dead, node)  # walked in a cycle
 
 
 def load_tree_ensemble(

@@ -177,3 +177,45 @@ def test_prediction_text_round_trips(spark):
     texts = float32_text(values)
     assert texts[:5] == ["17.0", "9.984375", "0.1", "10000000000.0", None]
     assert np.float32(texts[5]) == values[5] and "e" not in texts[5]
+
+
+def random_trees(rng, trees: int = 20, depth: int = 5):
+    """A made-up node table: thresholds that values hit exactly, missing values on either side, some broken branches."""
+    rows = []
+    for tree in range(trees):
+        level, free = [0], 1
+        for d in range(depth + 1):
+            following = []
+            for node in level:
+                if d == depth or (d and rng.random() < 0.2):
+                    rows.append((tree, node, None, None, None, None, None, rng.randrange(-8, 9) / 4))
+                    continue
+                yes, no = free, free + 1
+                free += 2
+                following += [yes, no]
+                feature = None if rng.random() < 0.03 else rng.choice(FEATURES[:6])
+                threshold = None if rng.random() < 0.03 else float(rng.randrange(6))
+                rows.append((tree, node, feature, threshold, yes, no, rng.choice([yes, no, no, 999 if rng.random() < 0.1 else yes]), None))
+            level = following
+    return rows
+
+
+def test_leaf_bits_find_the_leaves_of_a_walk(spark):
+    import random
+    rng = random.Random(5)
+    model = load_tree_ensemble(spark.createDataFrame(random_trees(rng), MODEL_NODE_SCHEMA))
+    values = [math.nan, -math.inf, math.inf, -0.0, *range(6), 2.5]
+    x = np.array([[rng.choice(values) for _ in FEATURES] for _ in range(1500)], dtype=np.float32)
+    assert model.leaf_bits is not None
+    assert (model.predict(x)[1] == model.walk(x)).all()
+
+
+def test_cycles_and_wide_trees_are_walked(spark):
+    cycle = [(0, 0, "term", 1.0, 0, 1, 1, None), (0, 1, None, None, None, None, None, 2.0)]
+    assert load_tree_ensemble(spark.createDataFrame(cycle, MODEL_NODE_SCHEMA)).leaf_bits is None
+    chain = [row for i in range(0, 160, 2) for row in (
+        (0, i, "term", float(i), i + 1, i + 2, i + 1, None), (0, i + 1, None, None, None, None, None, float(i)))]
+    model = load_tree_ensemble(spark.createDataFrame([*chain, (0, 160, None, None, None, None, None, 160.0)], MODEL_NODE_SCHEMA))
+    x = np.full((3, len(FEATURES)), np.nan, dtype=np.float32)
+    x[:, FEATURES.index("term")] = [-1, 9, 1000]
+    assert model.leaf_bits is None and model.predict(x)[0].tolist() == [0.5, 10.5, 160.5]
