@@ -336,31 +336,33 @@ def leaf_contributions(df: DataFrame, model: TreeEnsemble,
                        key: Sequence[str] = FEATURE_KEY) -> DataFrame:
     """One row per input row and tree: ``key`` columns, ``tree_id``, the
     ``leaf_node`` reached and its ``leaf`` value.  ``base_score`` plus the sum
-    of ``leaf`` over a row's trees is its prediction."""
+    of ``leaf`` over a row's trees is its prediction.
+
+    Python returns one row per input row with its leaves as a list, which Spark
+    then spreads, so the key columns don't pass through Python once per tree."""
     ship_package()
     key = list(key)
     needed = key + [f for f in model.features if f not in key]
     staged, tmp = with_double_features(df.select(*needed), model.features)
-    key_fields = [df.schema[k] for k in key]
-    out_schema = T.StructType(key_fields + [
+    leaves = T.ArrayType(T.StructType([
         T.StructField("tree_id", T.IntegerType(), True),
         T.StructField("leaf_node", T.IntegerType(), True),
         T.StructField("leaf", T.FloatType(), True),
-    ])
+    ]))
+    out_schema = T.StructType([df.schema[k] for k in key] + [T.StructField("__leaves", leaves)])
     n_trees = len(model.roots)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             _, node = model.predict(feature_matrix(b, tmp))
-            take = pa.array(np.repeat(np.arange(b.num_rows), n_trees))
-            arrays = [b.column(k).take(take) for k in key]
             leaf_node = model.node_ids[node].reshape(-1)
             leaf = model.leaf[node].reshape(-1)
-            arrays += [
+            each = pa.StructArray.from_arrays([
                 pa.array(np.tile(model.tree_ids, b.num_rows), type=pa.int32()),
                 pa.array(leaf_node, type=pa.int32(), mask=leaf_node < 0),
                 pa.array(leaf, type=pa.float32(), mask=np.isnan(leaf)),
-            ]
-            yield pa.RecordBatch.from_arrays(arrays, names=key + ["tree_id", "leaf_node", "leaf"])
+            ], names=["tree_id", "leaf_node", "leaf"])
+            ends = pa.array(np.arange(b.num_rows + 1) * n_trees, type=pa.int32())
+            yield pa.RecordBatch.from_arrays([*(b.column(k) for k in key), pa.ListArray.from_arrays(ends, each)], names=[*key, "__leaves"])
 
-    return staged.mapInArrow(run, out_schema)
+    return staged.mapInArrow(run, out_schema).select(*key, F.inline("__leaves"))

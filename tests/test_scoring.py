@@ -219,3 +219,9 @@ def test_cycles_and_wide_trees_are_walked(spark):
     x = np.full((3, len(FEATURES)), np.nan, dtype=np.float32)
     x[:, FEATURES.index("term")] = [-1, 9, 1000]
     assert model.leaf_bits is None and model.predict(x)[0].tolist() == [0.5, 10.5, 160.5]
+
+
+def test_key_columns_pass_python_once_a_row(spark):
+    rows = leaf_contributions(feature_table(edge_loans(spark)), load_tree_ensemble(stand_in_model(spark)))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("MapInArrow")
