@@ -8,7 +8,8 @@ import pytest
 from edge import edge_loans, stand_in_model
 
 from ratecraft.loans import FEATURES, MODEL_NODE_SCHEMA
-from ratecraft.operators.attribution import explain, leaf_paths, shapley_shares
+from ratecraft.operators import attribution
+from ratecraft.operators.attribution import explain, leaf_paths, shapley_shares, share_tables
 from ratecraft.operators.features import feature_table
 from ratecraft.operators.scoring import load_tree_ensemble, score
 
@@ -58,6 +59,21 @@ def test_shares_equal_averages_over_all_orders(spark):
     assert (got[np.isnan(x)] == 0).all()
 
 
+@pytest.mark.parametrize("most_cases", [1, 60, 1024])
+def test_looked_up_shares_are_the_same(spark, monkeypatch, most_cases):
+    monkeypatch.setattr(attribution, "MAX_CASES", most_cases)
+    rng = np.random.default_rng(9)
+    paths = leaf_paths(load_tree_ensemble(spark.createDataFrame(grown_trees(rng), MODEL_NODE_SCHEMA), NAMES))
+    x = rng.integers(-1, 9, (3000, len(NAMES))).astype(np.float32)
+    x[rng.random(x.shape) < 0.25] = np.nan
+    x[0], x[1], x[2] = np.nan, np.inf, -np.inf
+    tables = share_tables(paths)
+    assert np.allclose(tables.look_up(x), shapley_shares(x, paths), atol=1e-12)
+    assert all(len(shares) <= most_cases for shares in tables.shares)
+    if most_cases == 1024:
+        assert not tables.rest and len(tables.shares) < len(paths.values) / 2
+
+
 def test_shares_add_up_to_the_prediction(spark):
     model = load_tree_ensemble(stand_in_model(spark))
     features = feature_table(edge_loans(spark), safe_ratio=True)
