@@ -14,6 +14,7 @@ from ratecraft.loans import DEFAULT_RATING, GRADE_BASE, NUMERIC
 
 # Optional sign, digits with an optional decimal point, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_SPACED_NUMBER = r"^\s*" + NUMBER_PATTERN[1:-1] + r"\s*$"
 # Integer literal (used for 64-bit inference).
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
@@ -37,10 +38,10 @@ def safe_numeric(c: Column | str, dtype: str = NUMERIC) -> Column:
     """Parse text as a number, NULL when it is not a plain numeric literal.
 
     ``' 5000'`` gives 5000, ``'9325.0'`` 9325, ``'1e3'`` 1000; ``''``, ``'n/a'``,
-    ``'1,200'``, ``'NaN'`` and ``'13.5%'`` give NULL.  The cast rounds half away
-    from zero to the scale of ``dtype``."""
-    t = strip_space(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(dtype))
+    ``'1,200'``, ``'NaN'`` and ``'13.5%'`` give NULL.  The cast skips the white
+    space itself and rounds half away from zero to the scale of ``dtype``."""
+    text = _col(c)
+    return F.when(text.rlike(_SPACED_NUMBER), text.try_cast(dtype))
 
 
 def term_months(term: Column | str) -> Column:

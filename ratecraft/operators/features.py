@@ -57,20 +57,21 @@ def purpose_indicators(df: DataFrame, key: str = "member_id", mode: str = "exact
 
 def derive_numeric_features(df: DataFrame, safe_ratio: bool = False) -> DataFrame:
     """Per loan row: ``uuid`` and the five numeric features, plus the raw
-    ``home_ownership`` and ``purpose`` needed for the indicators."""
-    loan = safe_numeric("loan_amnt")
-    income = safe_numeric("annual_inc")
-    term = term_months("term")
-    return df.select(
+    ``home_ownership`` and ``purpose`` needed for the indicators.
+
+    The texts are parsed in a step of their own: the ratio uses each number
+    several times, and would parse its text again each time."""
+    parsed = df.select(
         F.col("member_id").alias("uuid"),
-        loan.alias("loan_amnt"),
-        term.alias("term"),
-        income.alias("annual_inc"),
-        debt_income_ratio(loan, term, income, safe=safe_ratio).alias("debt_inc_ratio"),
+        safe_numeric("loan_amnt").alias("loan_amnt"),
+        term_months("term").alias("term"),
+        safe_numeric("annual_inc").alias("annual_inc"),
         credit_rating("sub_grade").alias("cc_rating"),
         "home_ownership",
         "purpose",
     )
+    ratio = debt_income_ratio("loan_amnt", "term", "annual_inc", safe=safe_ratio)
+    return parsed.select("uuid", "loan_amnt", "term", "annual_inc", ratio.alias("debt_inc_ratio"), "cc_rating", "home_ownership", "purpose")
 
 
 def _indicator_flags(mode: str) -> list[tuple[str, Column]]:

@@ -1,3 +1,4 @@
+import re
 from decimal import Decimal
 
 import pytest
@@ -98,3 +99,9 @@ def test_summary_of_empty_input(spark):
     row = mon.data_summary(empty, "2024-01-01").first()
     assert str(row.RUNNING_DATE) == "2024-01-01"
     assert all(row[c] is None for c in row.asDict() if c != "RUNNING_DATE")
+
+
+def test_each_text_is_parsed_once(spark):
+    plan = feature_table(edge_loans(spark))._jdf.queryExecution().optimizedPlan().toString()
+    for column in ("loan_amnt", "annual_inc", "term"):
+        assert len(re.findall(rf"RLIKE\((?:substring\()?{column}#|{column}#\d+[^,]{{0,12}} RLIKE", plan)) == 1, plan
