@@ -18,10 +18,12 @@ that scores as missing.  Everything is JVM-side; no Python per row.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratecraft.loans import FEATURES
 
@@ -40,17 +42,25 @@ def _is_number_type(type_name: Column) -> Column:
             | type_name.startswith("DECIMAL"))
 
 
+def _all_numbers(features: Sequence[str]) -> str:
+    """Pattern for the type of an object that holds the features, all of them numbers or null, and nothing else."""
+    number = r"(?:TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|VOID|DECIMAL\(\d+,\d+\))"
+    return "^OBJECT<" + ", ".join(f"{re.escape(f)}: {number}" for f in sorted(features)) + ">$"
+
+
 def _parse(df: DataFrame, body: str, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Parse each body once and pull the 16 feature values out as small
-    variants; every later check reads those, not the body."""
+    """Parse each body once.  The type of the whole object tells whether it is as
+    simple as most are (``__plain``); only from other bodies are the feature values
+    pulled out one by one, as small variants that the later checks read."""
     closed = F.concat(F.lit("["), F.col(body), F.lit(',"end"]'))
-    staged = df.select(*keep, F.try_parse_json(closed).alias("__v"))
-    only = ((F.try_variant_get("__v", "$[1]", "string") == "end") & F.try_variant_get("__v", "$[2]", "variant").isNull()
-            & F.schema_of_variant(F.try_variant_get("__v", "$[0]", "variant")).startswith("OBJECT<"))
-    return staged.select(
-        *keep,
-        F.coalesce(only, F.lit(False)).alias("__object"),
-        *[F.try_variant_get("__v", _path(f), "variant").alias(f"__f{i}") for i, f in enumerate(features)],
+    parsed = df.select(*keep, F.col(body).alias("__body"), F.try_parse_json(closed).alias("__v"))
+    typed = parsed.select("*", F.schema_of_variant(F.try_variant_get("__v", "$[0]", "variant")).alias("__type"))
+    alone = (F.try_variant_get("__v", "$[1]", "string") == "end") & F.try_variant_get("__v", "$[2]", "variant").isNull()
+    judged = typed.select("*", F.coalesce(alone & F.col("__type").startswith("OBJECT<"), F.lit(False)).alias("__object"))
+    plain = judged.select("*", (F.col("__object") & F.coalesce(F.col("__type").rlike(_all_numbers(features)), F.lit(False))).alias("__plain"))
+    return plain.select("*", F.when(~F.col("__plain"), F.col("__v")).alias("__odd")).select(
+        *keep, "__body", "__v", "__object", "__plain",
+        *[F.try_variant_get("__odd", _path(f), "variant").alias(f"__f{i}") for i, f in enumerate(features)],
     )
 
 
@@ -61,7 +71,8 @@ def _error(n_features: int) -> Column:
         val = F.col(f"__f{i}")
         present = present & val.isNotNull()
         numbers = numbers & F.coalesce(_is_number_type(F.schema_of_variant(val)), F.lit(False))
-    return (F.when(~F.col("__object"), F.lit(NOT_OBJECT))
+    return (F.when(F.col("__plain"), F.lit(None).cast("string"))
+            .when(~F.col("__object"), F.lit(NOT_OBJECT))
             .when(~present, F.lit(MISSING_KEY))
             .when(~numbers, F.lit(NOT_NUMBER)))
 
@@ -79,10 +90,11 @@ def json_records(df: DataFrame, body: str = "body", features: Sequence[str] = FE
     by default) and ``error``.  Features are NULL for an invalid body, and where a
     value does not fit the type."""
     parsed = _parse(df, body, features, keep)
-    checked = parsed.select("*", _error(len(features)).alias("error"))
-    return checked.select(
-        *keep,
-        *[F.when(F.col("error").isNull(), F.try_variant_get(F.col(f"__f{i}"), "$", number)).alias(f)
-          for i, f in enumerate(features)],
-        "error",
-    )
+    checked = parsed.select(*keep, "__body", "__v", _error(len(features)).alias("error"))
+    valid = F.col("error").isNull()
+    if number != "double":
+        return checked.select(*keep, *[F.when(valid, F.try_variant_get("__v", _path(f), number)).alias(f) for f in features], "error")
+    # All doubles at once; the body is known to hold nothing but numbers and nulls there.
+    doubles = T.StructType([T.StructField(f, T.DoubleType()) for f in features])
+    read = checked.select(*keep, F.from_json(F.when(valid, F.col("__body")), doubles, {"mode": "PERMISSIVE"}).alias("__values"), "error")
+    return read.select(*keep, *[(F.col("__values").getField(f) + F.lit(0.0)).alias(f) for f in features], "error")
