@@ -7,9 +7,10 @@ import pytest
 from edge import edge_loans
 
 from ratecraft.loans import FEATURE_COLUMNS
+from ratecraft.operators import feature_upkeep
 from ratecraft.operators.feature_upkeep import apply_difference, current_features
 from ratecraft.operators.features import feature_table
-from ratecraft.workspace import run_database
+from ratecraft.workspace import run_database, stored
 
 
 def test_each_date_equals_a_new_build(spark):
@@ -39,3 +40,23 @@ def test_each_date_equals_a_new_build(spark):
     with pytest.raises(Exception, match="never in the table"):
         apply_difference(spark, table, dt.date(2024, 1, 9), removed=spark.createDataFrame(held + pool, schema))
     assert sorted(map(tuple, current_features(spark, table).collect()), key=repr) == wanted
+
+
+def test_rows_are_dealt_out_once_a_side(spark, monkeypatch):
+    table, plans = f"{run_database(spark, 'upkeep_plan')}.features", []
+
+    def watched(df, name):
+        kept = stored(df, name)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return kept
+
+    monkeypatch.setattr(feature_upkeep, "stored", watched)
+    monkeypatch.setattr(feature_upkeep, "write_dated_snapshot", lambda *_: None)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        apply_difference(spark, table, dt.date(2024, 1, 1), added=edge_loans(spark))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sum(plan.count("Exchange hashpartitioning") for plan in plans) == 2
