@@ -145,12 +145,25 @@ def infer_types(text: DataFrame) -> DataFrame:
     return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
+def has_broken_lines(spark: SparkSession, paths: str | Sequence[str], recursive: bool = False,
+                     pattern: str | None = "*.csv") -> bool:
+    """Whether any quoted field may hold a line break: only then does a line have
+    an odd number of quotes, or a carriage return.  Reads the files in splits."""
+    r = spark.read.option("lineSep", "\n").option("recursiveFileLookup", recursive)
+    lines = (r.option("pathGlobFilter", pattern) if pattern else r).text(paths if isinstance(paths, str) else list(paths))
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return bool(lines.agg(F.bool_or((quotes % 2 == 1) | F.contains("value", F.lit("\r")))).first()[0])
+
+
 def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str], recursive: bool = False,
                       pattern: str | None = "*.csv", known: Mapping[str, str] | None = None) -> DataFrame:
     """Read CSV files as text, infer each column's type with ``infer_types``
     and cast (numbers may carry surrounding spaces).  Columns in ``known`` get
-    the type given there, whatever their values look like."""
-    text = read_csv_text(spark, paths, recursive=recursive, pattern=pattern)
+    the type given there, whatever their values look like.
+
+    Many tasks share a large file, unless a quoted field holds a line break."""
+    text = read_csv_text(spark, paths, recursive=recursive, pattern=pattern,
+                         multiline=has_broken_lines(spark, paths, recursive, pattern))
     known = dict(known or {})
     open_columns = [c for c in text.columns if c not in known]
     kinds = known | {r["column_name"]: r["inferred_type"] for r in infer_types(text.select(*(f"`{c}`" for c in open_columns))).collect()}

@@ -3,10 +3,12 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratecraft.plans.ingest import file_counts, ingest_drop_folder, quarantine_load, typed_load
-from ratecraft.sources.csv import LoadError, infer_types, read_csv_text
+from ratecraft.sinks.files import write_csv
+from ratecraft.sources.csv import LoadError, infer_types, read_csv_inferred, read_csv_text
 from ratecraft.workspace import run_database
 
 HEADER = "id,name,rate"
@@ -161,3 +163,20 @@ def test_raw_load_appends_and_counts(spark, landing):
     assert raw_load(spark, [folder, folder], t, schema) == [5, 10]
     rows = [tuple(r) for r in spark.table(t).collect()]
     assert sorted(rows, key=str) == sorted(brute_force(landing, "in/dt=1") * 2, key=str)
+
+
+@pytest.mark.parametrize("text", ["plain", 'a "quoted", text', "two\nlines", "carriage\rreturn"])
+def test_one_large_file_is_shared_by_many_tasks(spark, tmp_dir, text):
+    path = os.path.join(tmp_dir, "one file")
+    rows = spark.range(0, 5000, 1, 5).select("id", F.when(F.col("id") % 7 > 0, F.lit(text)).alias("text"))
+    write_csv(spark.range(3), path, single_file=True)
+    write_csv(rows, path, single_file=True)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
+    assert os.listdir(tmp_dir) == ["one file"]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = read_csv_inferred(spark, path)
+        assert (got.rdd.getNumPartitions() > 1) == (text in ("plain", 'a "quoted", text'))
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, rows.collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
