@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ratecraft.loans import BASE_SCORE, FEATURES, MODEL_NODE_SCHEMA
 from ratecraft.operators.scoring import load_tree_ensemble, score
 from ratecraft.shipping import ship_package
+from ratecraft.workspace import stored
 
 
 def split_counts(nodes: DataFrame) -> DataFrame:
@@ -78,16 +79,48 @@ def _next_float32_above(t: float) -> np.float32:
     return f
 
 
-def gbt_to_nodes(spark, gbt_model, features: Sequence[str], base_score: float = BASE_SCORE) -> DataFrame:
-    """Convert a fitted Spark ML GBT regression model to a node table.
+# Most ranges that training tells apart per feature.
+MAX_BINS = 64
 
-    Spark ML sends ``x <= t`` left; the node table sends ``x < threshold``
-    to ``yes_id``, so left becomes yes with the threshold moved to the next
-    32-bit float above ``t``.  Training encodes missing inputs as
-    ``MISSING_SENTINEL``, which always goes left, so missing follows ``yes_id``.
+
+def range_bounds(data: DataFrame, features: Sequence[str], bins: int = MAX_BINS) -> dict[str, list[float]]:
+    """Per feature, the ascending lower bounds of at most ``bins`` ranges but the lowest, which is for missing inputs.
+
+    A feature with few values gets a range for each, others about equally filled ones."""
+    places = [i / (bins - 2) for i in range(1, bins - 2)]
+    values = data.agg(*[F.approx_count_distinct(f).alias(f) for f in features]).first()
+    ends = data.agg(*[(F.collect_set(f) if values[f] < bins else F.percentile_approx(f, places, 1000)).alias(f) for f in features]).first()
+    bounds = {}
+    for f in features:
+        found = sorted(set(ends[f] or ()))
+        found = found[::-(-len(found) // (bins - 2)) or 1]  # the count of distinct values is approximate
+        bounds[f] = sorted({float(_next_float32_above(v)) for v in (MISSING_SENTINEL, *found)})
+    return bounds
+
+
+def equal_rows(data: DataFrame, bounds: dict[str, list[float]], label: str) -> DataFrame:
+    """One row per combination of ranges (numbered from 0) with its mean ``label`` and number of rows as ``weight``.
+
+    Trees that split between ranges treat such rows alike, so they come out the same
+    as from single rows, while the combinations grow much more slowly than the data."""
+    from pyspark.ml.feature import Bucketizer
+
+    names = list(bounds)
+    ranges = Bucketizer(inputCols=names, outputCols=[f"{f}_range" for f in names],
+                        splitsArray=[[-float("inf"), *b, float("inf")] for b in bounds.values()])
+    numbered = ranges.transform(data).select(*[F.col(f"{f}_range").cast("int").alias(f) for f in names], label)
+    return numbered.groupBy(*names).agg(F.avg(label).alias(label), F.count(label).cast("double").alias("weight"))
+
+
+def gbt_to_nodes(spark, gbt_model, bounds: dict[str, list[float]], base_score: float = BASE_SCORE) -> DataFrame:
+    """Convert a Spark ML GBT regression model fitted on ``equal_rows`` to a node table.
+
+    Spark ML splits between two numbered ranges; the node table sends values below
+    the upper range's bound to ``yes_id``.  Missing inputs are in the lowest range,
+    which always goes there, so missing follows ``yes_id``.
     Leaves are scaled by the tree weights; the base score is taken out of the
     first tree so that base plus leaves equals Spark ML's prediction."""
-    rows = []
+    rows, features = [], list(bounds)
     weights = list(gbt_model.treeWeights)
     for tree_id, (tree, w) in enumerate(zip(gbt_model.trees, weights)):
         stack = [(tree._java_obj.rootNode(), 0)]
@@ -98,8 +131,8 @@ def gbt_to_nodes(spark, gbt_model, features: Sequence[str], base_score: float =
                 split = node.split()
                 yes_id, no_id = next_id, next_id + 1
                 next_id += 2
-                thr = float(_next_float32_above(float(split.threshold())))
-                rows.append((tree_id, nid, features[split.featureIndex()], thr, yes_id, no_id, yes_id, None))
+                feature = features[split.featureIndex()]
+                rows.append((tree_id, nid, feature, bounds[feature][int(split.threshold())], yes_id, no_id, yes_id, None))
                 stack.append((node.leftChild(), yes_id))
                 stack.append((node.rightChild(), no_id))
             else:
@@ -113,27 +146,27 @@ def train_tree_ensemble(rows: DataFrame, label: str = "int_rate", features: Sequ
                         base_score: float = BASE_SCORE) -> DataFrame:
     """Fit gradient-boosted regression trees with Spark ML (distributed) and
     return them as a node table.  NULL inputs become ``MISSING_SENTINEL`` and
-    so take the missing branch, as in scoring."""
+    so take the missing branch, as in scoring.
+
+    ``rows`` is read several times, so store it first if it takes work.  The trees
+    are fitted on its ``equal_rows``, each with the weight of all rows it stands for."""
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
     if trees > 100 or depth > 6:
         raise ValueError("at most 100 trees of depth 6")
     def filled(f: str):
-        v = F.col(f).cast("double")
+        v = F.col(f).cast("double").cast("float").cast("double")  # as scoring compares it
         return F.when(v.isNull() | F.isnan(v), F.lit(MISSING_SENTINEL)).otherwise(v).alias(f)
 
     data = rows.select(*[filled(f) for f in features],
                        F.col(label).cast("double").alias("label")).where(F.col("label").isNotNull())
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(data)
-    assembled = assembled.select("features", "label")
-    assembled = assembled.persist()
-    try:
-        fitted = GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=step, seed=seed,
-                              maxBins=64, subsamplingRate=1.0).fit(assembled)
-    finally:
-        assembled.unpersist()
-    return gbt_to_nodes(rows.sparkSession, fitted, list(features), base_score)
+    bounds = range_bounds(data, features)
+    combined = stored(equal_rows(data, bounds, "label"), "training-rows")
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(combined)
+    fitted = GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=step, seed=seed, weightCol="weight",
+                          maxBins=MAX_BINS, subsamplingRate=1.0).fit(assembled.select("features", "label", "weight"))
+    return gbt_to_nodes(rows.sparkSession, fitted, bounds, base_score)
 
 
 def score_unseen(features: DataFrame, labelled: DataFrame, key: str = "uuid", folds: int = 2, output: str = "new_pred") -> DataFrame:

@@ -39,7 +39,7 @@ def labelled_rows(ft: DataFrame, loans: DataFrame) -> DataFrame:
 def train_rate_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """A freshly trained tree ensemble in node-table form."""
     loans = loan_foundation(spark, folder)
-    return train_tree_ensemble(labelled_rows(feature_table(loans), loans))
+    return train_tree_ensemble(stored(labelled_rows(feature_table(loans), loans), "labelled-rows"))
 
 
 def feature_importance_job(spark: SparkSession, folder: str) -> DataFrame:
