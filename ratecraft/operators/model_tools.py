@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -94,6 +95,8 @@ def range_bounds(data: DataFrame, features: Sequence[str], bins: int = MAX_BINS)
     for f in features:
         found = sorted(set(ends[f] or ()))
         found = found[::-(-len(found) // (bins - 2)) or 1]  # the count of distinct values is approximate
+        if values[f] < bins:  # every value is known, so the bounds can lie midway
+            found = [(a + b) / 2 for a, b in pairwise(found)]
         bounds[f] = sorted({float(_next_float32_above(v)) for v in (MISSING_SENTINEL, *found)})
     return bounds
 
