@@ -105,7 +105,7 @@ def equal_rows(data: DataFrame, bounds: dict[str, list[float]], label: str) -> D
     """One row per combination of ranges (numbered from 0) with its mean ``label`` and number of rows as ``weight``.
 
     Trees that split between ranges treat such rows alike, so they come out the same
-    as from single rows, while the combinations grow much more slowly than the data."""
+    as from single rows, while the combinations grow more slowly than the data."""
     from pyspark.ml.feature import Bucketizer
 
     names = list(bounds)
