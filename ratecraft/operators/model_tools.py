@@ -6,17 +6,19 @@ Validation groups the nodes by tree and walks each tree from its root.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.loans import BASE_SCORE, FEATURES, MODEL_NODE_SCHEMA
-from ratecraft.operators.scoring import load_tree_ensemble, score
+from ratecraft.operators.scoring import TreeEnsemble, load_tree_ensemble, score_side_by_side
 from ratecraft.shipping import ship_package
 from ratecraft.workspace import stored
 
@@ -101,8 +103,9 @@ def range_bounds(data: DataFrame, features: Sequence[str], bins: int = MAX_BINS)
     return bounds
 
 
-def equal_rows(data: DataFrame, bounds: dict[str, list[float]], label: str) -> DataFrame:
-    """One row per combination of ranges (numbered from 0) with its mean ``label`` and number of rows as ``weight``.
+def equal_rows(data: DataFrame, bounds: dict[str, list[float]], label: str, weight: str | None = None) -> DataFrame:
+    """One row per combination of ranges (numbered from 0) with its mean ``label`` and, as ``weight``, its number of rows
+    or their summed ``weight``.
 
     Trees that split between ranges treat such rows alike, so they come out the same
     as from single rows, while the combinations grow more slowly than the data."""
@@ -111,8 +114,9 @@ def equal_rows(data: DataFrame, bounds: dict[str, list[float]], label: str) -> D
     names = list(bounds)
     ranges = Bucketizer(inputCols=names, outputCols=[f"{f}_range" for f in names],
                         splitsArray=[[-float("inf"), *b, float("inf")] for b in bounds.values()])
-    numbered = ranges.transform(data).select(*[F.col(f"{f}_range").cast("int").alias(f) for f in names], label)
-    return numbered.groupBy(*names).agg(F.avg(label).alias(label), F.count(label).cast("double").alias("weight"))
+    counted = (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight")
+    numbered = ranges.transform(data).select(*[F.col(f"{f}_range").cast("int").alias(f) for f in names], label, counted).where(F.col(label).isNotNull())
+    return numbered.groupBy(*names).agg((F.sum(F.col(label) * F.col("weight")) / F.sum("weight")).alias(label), F.sum("weight").alias("weight"))
 
 
 def gbt_to_nodes(spark, gbt_model, bounds: dict[str, list[float]], base_score: float = BASE_SCORE) -> DataFrame:
@@ -146,13 +150,14 @@ def gbt_to_nodes(spark, gbt_model, bounds: dict[str, list[float]], base_score: f
 
 def train_tree_ensemble(rows: DataFrame, label: str = "int_rate", features: Sequence[str] = FEATURES,
                         trees: int = 30, depth: int = 5, step: float = 0.3, seed: int = 7,
-                        base_score: float = BASE_SCORE) -> DataFrame:
+                        base_score: float = BASE_SCORE, weight: str | None = None) -> DataFrame:
     """Fit gradient-boosted regression trees with Spark ML (distributed) and
     return them as a node table.  NULL inputs become ``MISSING_SENTINEL`` and
     so take the missing branch, as in scoring.
 
     ``rows`` is read several times, so store it first if it takes work.  The trees
-    are fitted on its ``equal_rows``, each with the weight of all rows it stands for."""
+    are fitted on its ``equal_rows``, each with the weight of all rows it stands for.
+    ``weight`` names a column that says how often a row counts (above 0; once by default)."""
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
@@ -162,22 +167,37 @@ def train_tree_ensemble(rows: DataFrame, label: str = "int_rate", features: Sequ
         v = F.col(f).cast("double").cast("float").cast("double")  # as scoring compares it
         return F.when(v.isNull() | F.isnan(v), F.lit(MISSING_SENTINEL)).otherwise(v).alias(f)
 
-    data = rows.select(*[filled(f) for f in features],
-                       F.col(label).cast("double").alias("label")).where(F.col("label").isNotNull())
+    data = rows.select(*[filled(f) for f in features], F.col(label).cast("double").alias("label"),
+                       *[F.col(w).alias("weight") for w in (weight,) if w]).where(F.col("label").isNotNull())
     bounds = range_bounds(data, features)
-    combined = stored(equal_rows(data, bounds, "label"), "training-rows")
+    combined = stored(equal_rows(data, bounds, "label", weight and "weight"), "training-rows")
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(combined)
     fitted = GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=step, seed=seed, weightCol="weight",
                           maxBins=MAX_BINS, subsamplingRate=1.0).fit(assembled.select("features", "label", "weight"))
     return gbt_to_nodes(rows.sparkSession, fitted, bounds, base_score)
 
 
-def score_unseen(features: DataFrame, labelled: DataFrame, key: str = "uuid", folds: int = 2, output: str = "new_pred") -> DataFrame:
-    """Append the prediction of a new model that saw no row of the same key.
+def _group(key: str, folds: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(folds))
 
-    Keys are dealt into ``folds`` groups by hash; each group is scored by a model
-    trained on the labelled rows of the others, which must hold at least one row."""
-    fold = F.pmod(F.xxhash64(key), F.lit(folds))
-    parts = [score(features.where(fold == i), load_tree_ensemble(train_tree_ensemble(labelled.where(fold != i))), output=output)
-             for i in range(folds)]
+
+def train_with_unseen(labelled: DataFrame, key: str = "uuid", folds: int = 2, **options) -> tuple[DataFrame, list[DataFrame]]:
+    """A new model of all ``labelled`` rows and, per group of keys, one that saw no row of these keys.
+
+    Keys are dealt into ``folds`` groups by hash, the others of which must hold at
+    least one row.  ``options`` are those of ``train_tree_ensemble``.  The models are
+    trained at the same time, as the many short steps of one leave machines idle."""
+    rows = [labelled, *[labelled.where(_group(key, folds) != i) for i in range(folds)]]
+    tasks = [inheritable_thread_target(labelled.sparkSession)(partial(train_tree_ensemble, part, **options)) for part in rows]
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        everything, *unseen = pool.map(lambda task: task(), tasks)
+    return everything, unseen
+
+
+def score_unseen(rows: DataFrame, models: Mapping[str, TreeEnsemble], unseen: Sequence[DataFrame], keep: Sequence[str],
+                 key: str = "uuid", output: str = "new_pred") -> DataFrame:
+    """The ``keep`` columns with the predictions of ``models`` and, as ``output``, that of
+    the model from ``train_with_unseen`` that saw no row of the same key."""
+    parts = [score_side_by_side(rows.where(_group(key, len(unseen)) == i), {**models, output: load_tree_ensemble(nodes)}, keep)
+             for i, nodes in enumerate(unseen)]
     return reduce(DataFrame.unionByName, parts)

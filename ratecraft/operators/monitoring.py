@@ -234,11 +234,16 @@ def feature_importance(scored: DataFrame, actuals: DataFrame, features) -> DataF
 def compare_errors(scored: DataFrame, actuals: DataFrame, column: str) -> DataFrame:
     """Per value of the actual rows' ``column`` (NULL its own group): pairs, and the
     mean squared errors of ``pred_int_rate`` and ``new_pred`` over the same pairs."""
-    rates = rates_per_key(actuals, (column,))
-    both = scored.where("pred_int_rate IS NOT NULL AND new_pred IS NOT NULL").select("uuid", "pred_int_rate", "new_pred")
-    sums = rates.join(both, F.col("uuid") == F.col("member_id"), "left").groupBy(column).agg(
-        F.coalesce(F.sum(F.when(F.col("uuid").isNotNull(), F.col("rates"))), F.lit(0)).cast("bigint").alias("pairs"),
-        F.sum(summed_error("pred_int_rate")).alias("stored_sse"), F.sum(summed_error("new_pred")).alias("new_sse"))
+    scored = scored.select("uuid", "pred_int_rate", "new_pred")
+    return compare_summed_errors(rates_per_key(actuals, (column,)).join(scored, F.col("uuid") == F.col("member_id"), "left"), column)
+
+
+def compare_summed_errors(rated: DataFrame, column: str) -> DataFrame:
+    """``compare_errors`` of predictions that stand beside their key's ``rates_per_key`` already."""
+    both = F.col("pred_int_rate").isNotNull() & F.col("new_pred").isNotNull()
+    sums = rated.groupBy(column).agg(
+        F.coalesce(F.sum(F.when(both, F.col("rates"))), F.lit(0)).cast("bigint").alias("pairs"),
+        F.sum(F.when(both, summed_error("pred_int_rate"))).alias("stored_sse"), F.sum(F.when(both, summed_error("new_pred"))).alias("new_sse"))
     has_pairs = F.col("pairs") > 0
     return sums.select(column, "pairs", F.when(has_pairs, F.col("stored_sse") / F.col("pairs")).alias("stored_mse"),
                        F.when(has_pairs, F.col("new_sse") / F.col("pairs")).alias("new_mse"))

@@ -19,7 +19,7 @@ one bit per leaf, so a row takes one lookup per feature instead of one per split
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -302,6 +302,24 @@ def score(df: DataFrame, model: TreeEnsemble, output: str = "pred_int_rate",
     return staged.mapInArrow(run, out_schema)
 
 
+def score_side_by_side(df: DataFrame, models: Mapping[str, TreeEnsemble], keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and, per entry of ``models``, a column of that name with its
+    predictions.  All models take the same features, so each row is handed over once."""
+    ship_package()
+    features = next(iter(models.values())).features
+    staged, keep = df.select(*keep, *[F.col(f).cast("double").alias(_TMP + f) for f in features]), list(keep)
+    out_schema = T.StructType([df.schema[k] for k in keep] + [T.StructField(name, T.FloatType(), True) for name in models])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            x = feature_matrix(b, [_TMP + f for f in features])
+            found = [model.predict(x)[0] for model in models.values()]
+            arrays = [b.column(k) for k in keep] + [pa.array(pred, type=pa.float32(), mask=np.isnan(pred)) for pred in found]
+            yield pa.RecordBatch.from_arrays(arrays, names=[*keep, *models])
+
+    return staged.mapInArrow(run, out_schema)
+
+
 def score_without_each(df: DataFrame, model: TreeEnsemble, output: str = "pred_int_rate",
                        without: str = "pred_without") -> DataFrame:
     """Append the model's prediction and ``without``, an array with the prediction

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.loans import FEATURE_KEY
+from ratecraft.loans import FEATURE_KEY, FEATURES
 from ratecraft.operators.attribution import explain
 from ratecraft.operators.calibration import calibration, prediction_ranges
 from ratecraft.operators.features import feature_table
-from ratecraft.operators.model_tools import score_unseen, split_counts, train_tree_ensemble, validate_trees
-from ratecraft.operators.monitoring import compare_errors, feature_importance
+from ratecraft.operators.model_tools import score_unseen, split_counts, train_tree_ensemble, train_with_unseen, validate_trees
+from ratecraft.operators.monitoring import compare_summed_errors, feature_importance, rates_per_key
 from ratecraft.operators.prepare import actuals_rows
 from ratecraft.operators.scoring import score, score_without_each
 from ratecraft.plans.jobs import loan_foundation, model
@@ -29,17 +29,24 @@ def model_split_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return split_counts(read_table(spark, folder, "model_nodes"))
 
 
-def labelled_rows(ft: DataFrame, loans: DataFrame) -> DataFrame:
-    """Feature rows paired with every foundation row sharing the key, labelled
-    with that row's rate (NULL rates left out)."""
-    acts = loans.select("member_id", "int_rate").where(F.col("int_rate").isNotNull())
-    return ft.join(acts, ft["uuid"] == acts["member_id"], "inner").drop("member_id")
+def rated_features(ft: DataFrame, loans: DataFrame, by=()) -> DataFrame:
+    """``rates_per_key`` of the foundation rows (per ``by`` columns) beside each feature row of the key.
+
+    A key's rates are summed up before they meet its feature rows, so the pairs are never
+    built.  The features come as 32-bit floats, as scoring compares them.  Rows without
+    a key stay, without features."""
+    inputs = ft.select("uuid", *[F.col(f).cast("double").cast("float").alias(f) for f in FEATURES])
+    return rates_per_key(loans, by).join(inputs, F.col("uuid") == F.col("member_id"), "left").drop("member_id")
+
+
+# What training reads from ``rated_features``.
+RATED = {"label": "mean_rate", "weight": "rates"}
 
 
 def train_rate_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """A freshly trained tree ensemble in node-table form."""
     loans = loan_foundation(spark, folder)
-    return train_tree_ensemble(stored(labelled_rows(feature_table(loans), loans), "labelled-rows"))
+    return train_tree_ensemble(stored(rated_features(feature_table(loans), loans).where("uuid IS NOT NULL"), "labelled-rows"), **RATED)
 
 
 def feature_importance_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,8 +82,10 @@ def model_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
     A new model trained on all labelled pairs is stored as a node table, ready
     to replace the old one, which stays as it is."""
     loans = loan_foundation(spark, folder)
-    features = stored(feature_table(loans), "features")
-    labelled = stored(labelled_rows(features, loans), "labelled-rows")
-    overwrite_table(train_tree_ensemble(labelled), f"{run_database(spark, 'new_model')}.model_nodes")
-    scored = score_unseen(score(features, model(spark, folder)), labelled)
-    return compare_errors(scored, loans.select("member_id", "int_rate", "sub_grade"), "sub_grade")
+    rated = stored(rated_features(feature_table(loans), loans, ("sub_grade",)), "rated-features")
+    new, unseen = train_with_unseen(rated.where("uuid IS NOT NULL"), **RATED)
+    overwrite_table(new, f"{run_database(spark, 'new_model')}.model_nodes")
+    kept = ["sub_grade", "rates", "mean_rate", "rate_variance"]
+    scored = score_unseen(rated.where("uuid IS NOT NULL"), {"pred_int_rate": model(spark, folder)}, unseen, kept)
+    # Rows without a key have no pairs, but their sub-grades are listed.
+    return compare_summed_errors(scored.unionByName(rated.where("uuid IS NULL").select(*kept), allowMissingColumns=True), "sub_grade")
